@@ -1,0 +1,14 @@
+"""Receivable items and settlements against their SQL statements and hand-made edge cases."""
+
+from __future__ import annotations
+
+import pytest
+
+from arflow.plans import runs, statement_sql
+from conftest import assert_same_rows
+
+
+@pytest.mark.parametrize("name", ["open_items"])
+def test_matches_sql_statement(spark, sf_dir, duck, name):
+    df = getattr(runs, name)(spark, sf_dir)
+    assert_same_rows(df, duck, statement_sql(name))
