@@ -44,12 +44,12 @@ def yyyymmdd_to_date(value: Column | str) -> Column:
     """A date from a yyyymmdd integer; NULL when it is not a valid date."""
     c = F.col(value) if isinstance(value, str) else value
     text = c.cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def yyyymmdd_to_timestamp(text: Column) -> Column:
     """Midnight of a yyyyMMdd string; NULL when it is not a valid date."""
-    parsed = F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    parsed = F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
     return parsed.cast("timestamp_ntz")
 
 

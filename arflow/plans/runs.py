@@ -9,8 +9,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arflow.plans import analytics, daily, exports, loads, rules, staging
+from arflow.plans import customers as cust
 from arflow.plans import receivables as rcv
+from arflow.plans import statements as stm
+from arflow.schemas import SETTLEMENT_MASTER_SCHEMA, STATEMENT_MASTER_SCHEMA
+from arflow.session import cut_lineage
+from arflow.sources.store import TableStore
 from arflow.sources.tables import Sources
 
 RUN_DAY = dt.date(2026, 10, 1)
@@ -61,3 +68,332 @@ def customer_id_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_system_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     return rcv.source_system_decode(Sources(spark, source_dir).ledger_line)
+
+
+# ----------------------------------------------------------------------------------------------
+# Receivable staging and decoding
+
+def validate_item_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine of the default changed-item extract: rows that break key, NULL or width rules."""
+    _, bad = loads.valid_items(changed_items(spark, source_dir))
+    return loads.quarantine_report(bad)
+
+
+def ingest_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, trimmed staging of ledger lines with their header; the quarantine is written aside."""
+    s = Sources(spark, source_dir)
+    staged = staging.ingest_ledger_lines(s.ledger_line, s.ledger_head)
+    store = TableStore.fresh(spark, "staging")
+    store.write("ledger_line_quarantine", staged["quarantine"])
+    return store.write("ledger_line_staging", staged["good"])
+
+
+def terms_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.terms_decode(Sources(spark, source_dir).ledger_element)
+
+
+# ----------------------------------------------------------------------------------------------
+# Customers
+
+def ledger_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return cust.ledger_customers(s.ledger_element, s.ledger_group, s.ledger_address)
+
+
+def overlay_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return cust.overlay_clients(s.gql_client, s.gql_revenue)
+
+
+def overlay_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return cust.overlay_accounts(s.gql_account, s.gql_client)
+
+
+def customer_extract(s: Sources, elements: DataFrame | None = None) -> DataFrame:
+    """Today's overlaid customer extract; ``elements`` may restrict the ledger's element rows."""
+    return cust.overlay_customers(
+        s.ledger_element if elements is None else elements, s.ledger_group, s.ledger_address,
+        s.gql_client, s.gql_account, s.gql_revenue,
+    )
+
+
+def overlay_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_extract(Sources(spark, source_dir))
+
+
+def clear_self_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.clear_self_parents(overlay_customers(spark, source_dir)).select("custid", "parent")
+
+
+def _cleared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleared = cust.clear_missing_parents(cust.clear_self_parents(overlay_customers(spark, source_dir)))
+    return cut_lineage(cleared.select("custid", "parent"))
+
+
+def clear_missing_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _cleared_customers(spark, source_dir)
+
+
+def find_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hierarchy error report, also written as the error table."""
+    errors = cust.find_cycles(_cleared_customers(spark, source_dir))
+    return TableStore.fresh(spark, "hierarchy").write("customer_hierarchy_errors", errors)
+
+
+def _broken_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleared = _cleared_customers(spark, source_dir)
+    return cut_lineage(cust.break_cycles(cleared, cust.find_cycles(cleared)))
+
+
+def break_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _broken_customers(spark, source_dir)
+
+
+def hierarchy_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.hierarchy_roots(_broken_customers(spark, source_dir))
+
+
+def cycle_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.cycle_members(_cleared_customers(spark, source_dir))
+
+
+# ----------------------------------------------------------------------------------------------
+# Statements
+
+def pending_statements(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    s = Sources(spark, source_dir)
+    empty = spark.createDataFrame([], STATEMENT_MASTER_SCHEMA)
+    return stm.pending_statements(empty, s.k84_line, today)
+
+
+def parse_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stm.parse_statements(Sources(spark, source_dir).k84_line)
+
+
+FIRST_STATEMENT_RUN = (dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 5, 0, 0))
+SECOND_STATEMENT_RUN = (RUN_DAY, dt.datetime(2026, 10, 1, 5, 0, 0))
+
+
+def statement_master_runs(spark: SparkSession, source_dir: str,
+                          runs: tuple[tuple[dt.date, dt.datetime], ...] = (FIRST_STATEMENT_RUN, SECOND_STATEMENT_RUN),
+                          store: TableStore | None = None) -> DataFrame:
+    """The statement master after daily loads on the given (today, now) days, from empty."""
+    s = Sources(spark, source_dir)
+    store = store or TableStore.fresh(spark, "statements")
+    master = store.read("statement_master", STATEMENT_MASTER_SCHEMA)
+    for today, now in runs:
+        master = store.write("statement_master", stm.load_statements(master, s.k84_line, today, now))
+    return master
+
+
+def load_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statement_master_runs(spark, source_dir)
+
+
+def backfill_statements(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 2, 2),
+                        end: dt.date = dt.date(2026, 3, 31),
+                        now: dt.datetime = dt.datetime(2026, 10, 1, 9, 0, 0)) -> DataFrame:
+    store = TableStore.fresh(spark, "statements")
+    master = statement_master_runs(spark, source_dir, store=store)
+    lines = Sources(spark, source_dir).k84_line
+    return store.write("statement_master", stm.backfill_statements(master, lines, start, end, now))
+
+
+def retain_statements(spark: SparkSession, source_dir: str,
+                      now: dt.datetime = dt.datetime(2026, 10, 1, 6, 0, 0), months: int = 6) -> DataFrame:
+    store = TableStore.fresh(spark, "statements")
+    master = statement_master_runs(spark, source_dir, (FIRST_STATEMENT_RUN,), store)
+    return store.write("statement_master", stm.retain_statements(master, now, months))
+
+
+# ----------------------------------------------------------------------------------------------
+# Item and settlement masters
+
+REBUILD_DAY = MONTH_START
+REBUILD_NOW = dt.datetime(2026, 9, 1, 6, 0, 0)
+LOAD_NOW = dt.datetime(2026, 10, 1, 6, 0, 0)
+
+
+def rebuilt_masters(spark: SparkSession, source_dir: str, store: TableStore,
+                    today: dt.date = REBUILD_DAY, now: dt.datetime = REBUILD_NOW) -> dict[str, DataFrame]:
+    s = Sources(spark, source_dir)
+    built = loads.rebuild_receivables(s.ledger_line, s.ledger_head, s.ledger_group, s.ledger_payline, today, now)
+    store.write("item_quarantine", built["quarantine"])
+    return {
+        "items": store.write("item_master", built["items"]),
+        "settlements": store.write("settlement_master", built["settlements"]),
+    }
+
+
+def rebuild_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rebuilt_masters(spark, source_dir, TableStore.fresh(spark, "receivables"))["items"]
+
+
+def loaded_items(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Item master after the rebuild and one daily load."""
+    s = Sources(spark, source_dir)
+    master = rebuilt_masters(spark, source_dir, store)["items"]
+    out = loads.load_items(master, s.ledger_line, s.ledger_head, s.ledger_group, RUN_DAY, LOAD_NOW)
+    if out["quarantine"] is not None:
+        store.write("item_quarantine", out["quarantine"])
+    return store.write("item_master", out["items"])
+
+
+def loaded_settlements(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
+    """Settlement master after the rebuild and one daily load."""
+    s = Sources(spark, source_dir)
+    master = store.read("settlement_master", SETTLEMENT_MASTER_SCHEMA) if store.exists("settlement_master") \
+        else rebuilt_masters(spark, source_dir, store)["settlements"]
+    fresh = loads.load_settlements(master, s.ledger_payline, s.ledger_line, s.ledger_head, RUN_DAY, LOAD_NOW)
+    return store.write("settlement_master", fresh)
+
+
+def load_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loaded_items(spark, source_dir, TableStore.fresh(spark, "receivables"))
+
+
+def load_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loaded_settlements(spark, source_dir, TableStore.fresh(spark, "receivables"))
+
+
+def repair_alt_amounts(spark: SparkSession, source_dir: str,
+                       now: dt.datetime = dt.datetime(2026, 10, 1, 8, 0, 0)) -> DataFrame:
+    s = Sources(spark, source_dir)
+    store = TableStore.fresh(spark, "receivables")
+    master = loaded_items(spark, source_dir, store)
+    repaired = loads.repair_alt_amounts(master, s.ledger_line, s.ledger_head, s.ledger_group, RUN_DAY, now)
+    return store.write("item_master", repaired)
+
+
+def retain_receivables(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    items = loaded_items(spark, source_dir, store)
+    settled = loaded_settlements(spark, source_dir, store)
+    kept = loads.retain_receivables(items, settled, LOAD_NOW, days)
+    store.write("settlement_master", kept["settlements"])
+    items = store.write("item_master", kept["items"])
+    return items.select("cmpcode", "custid", "doctype", "docnum", "cleardate", "lastmod")
+
+
+def link_statements(spark: SparkSession, source_dir: str,
+                    now: dt.datetime = dt.datetime(2026, 10, 1, 6, 30, 0)) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    items = loaded_items(spark, source_dir, store)
+    k84 = statement_master_runs(spark, source_dir, store=store)
+    linked = store.write("item_master", stm.link_statements(items, k84, now))
+    return linked.select("cmpcode", "custid", "doctype", "docnum", "xactref", "k84acctdate", "lastmod")
+
+
+def unlinked_statements(spark: SparkSession, source_dir: str,
+                        now: dt.datetime = dt.datetime(2026, 10, 1, 6, 30, 0)) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    items = loaded_items(spark, source_dir, store)
+    k84 = statement_master_runs(spark, source_dir, store=store)
+    linked = store.write("item_master", stm.link_statements(items, k84, now))
+    return analytics.unlinked_statements(k84, linked)
+
+
+def period_close_dates(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 1, 1),
+                       end: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    return rules.period_close_dates(Sources(spark, source_dir).month_end_calendar, start, end)
+
+
+# ----------------------------------------------------------------------------------------------
+# Feeds of the item and settlement masters
+
+FEED_SINCE = dt.datetime(2026, 9, 30, 0, 0, 0)
+
+
+def item_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
+    store = TableStore.fresh(spark, "feeds")
+    records = exports.item_delta(loaded_items(spark, source_dir, store), since)
+    exports.write_feed(records, exports.ITEM_FEED, store.root, exports.feed_file_name("AR_DELTA", RUN_DAY))
+    return records
+
+
+def settlement_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
+    store = TableStore.fresh(spark, "feeds")
+    records = exports.settlement_delta(loaded_settlements(spark, source_dir, store), since)
+    exports.write_feed(records, exports.SETTLEMENT_FEED, store.root,
+                       exports.feed_file_name("AR_SETTLEMENTS", RUN_DAY))
+    return records
+
+
+def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    rows = cust.overlay_clients(s.gql_client, s.gql_revenue).unionByName(
+        cust.overlay_accounts(s.gql_account, s.gql_client)
+    )
+    records = exports.overlay_export(rows)
+    store = TableStore.fresh(spark, "feeds")
+    exports.write_feed(records, exports.OVERLAY_FILE, store.root, exports.feed_file_name("CUST_OVERLAY", RUN_DAY))
+    return records
+
+
+# ----------------------------------------------------------------------------------------------
+# Snapshots
+
+def snapshot_masters(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    items = loaded_items(spark, source_dir, store)
+    history = daily.SnapshotHistory(store)
+    history.take({"item_master": items, "settlement_master": store.read("settlement_master")}, day)
+    return history.read("item_master").filter(F.col("snapshot_date") == F.lit(day))
+
+
+def restore_from_snapshot(spark: SparkSession, source_dir: str, day: dt.date = MONTH_START) -> DataFrame:
+    """Restore the masters of ``day`` from the stored history, checked against the text snapshot."""
+    store = TableStore.fresh(spark, "receivables")
+    history = daily.SnapshotHistory(store)
+    first = rebuilt_masters(spark, source_dir, store)
+    text_paths = daily.write_text_snapshot(first["items"], first["settlements"], f"{store.root}/text-{day}")
+    history.take({"item_master": first["items"], "settlement_master": first["settlements"]}, MONTH_START)
+    items = loaded_items(spark, source_dir, TableStore(spark, store.root))
+    settled = loaded_settlements(spark, source_dir, store)
+    history.take({"item_master": items, "settlement_master": settled}, RUN_DAY)
+    restored = daily.restore_masters(history, day, store)
+    from_text = daily.read_text_snapshot(spark, text_paths)
+    store.write("item_master_from_text", from_text["items"])
+    return restored["item_master"]
+
+
+def retain_snapshots(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY, days: int = 31) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    history = daily.SnapshotHistory(store)
+    early = rebuilt_masters(spark, source_dir, TableStore.fresh(spark, "receivables"),
+                            dt.date(2026, 8, 20), dt.datetime(2026, 8, 20, 6, 0, 0))
+    history.take({"item_master": early["items"]}, dt.date(2026, 8, 20))
+    first = rebuilt_masters(spark, source_dir, TableStore.fresh(spark, "receivables"))
+    history.take({"item_master": first["items"]}, MONTH_START)
+    history.take({"item_master": loaded_items(spark, source_dir, TableStore.fresh(spark, "receivables"))}, RUN_DAY)
+    history.retain(today, days)
+    return history.read("item_master").select(
+        "snapshot_date", "cmpcode", "custid", "doctype", "docnum", "lastmod"
+    )
+
+
+# ----------------------------------------------------------------------------------------------
+# Payment behaviour
+
+def payment_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    closed = rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, dt.date(2025, 1, 1), -1, RUN_DAY)
+    return analytics.payment_delay_quantiles(closed)
+
+
+def distinct_payers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    paid = rcv.settlements(s.ledger_payline, s.ledger_line, s.ledger_head, dt.date(2025, 1, 1), -1, RUN_DAY)
+    return analytics.distinct_payers_by_month(paid)
+
+
+# ----------------------------------------------------------------------------------------------
+# The daily run
+
+def daily_refresh(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY,
+                  now: dt.datetime = dt.datetime(2026, 10, 1, 6, 0, 0)) -> DataFrame:
+    """The whole daily run from an empty store (a first run rebuilds the receivable masters)."""
+    store = TableStore.fresh(spark, "daily")
+    out = daily.daily_refresh(Sources(spark, source_dir), store, today, now, f"{store.root}/exports")
+    return out["items"]
