@@ -397,3 +397,38 @@ def daily_refresh(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY
     store = TableStore.fresh(spark, "daily")
     out = daily.daily_refresh(Sources(spark, source_dir), store, today, now, f"{store.root}/exports")
     return out["items"]
+
+
+# ----------------------------------------------------------------------------------------------
+# Streams and reconciliation
+
+def statements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from arflow.streaming.statements import statements_stream as run_stream
+
+    store = TableStore.fresh(spark, "statement-stream")
+    return run_stream(spark, source_dir, store, f"{store.root}/_checkpoint", glob="k84_line.parquet")
+
+
+def settlements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from arflow.streaming.settlements import settlements_stream as run_stream
+
+    s = Sources(spark, source_dir)
+    store = TableStore.fresh(spark, "settlement-stream")
+    return run_stream(spark, source_dir, s.ledger_line, s.ledger_head, store, f"{store.root}/_checkpoint",
+                      glob="ledger_payline.parquet")
+
+
+def open_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from arflow.streaming.balances import open_balance_stream as run_stream
+
+    s = Sources(spark, source_dir)
+    store = TableStore.fresh(spark, "balance-stream")
+    return run_stream(spark, source_dir, s.ledger_head, store, f"{store.root}/_checkpoint",
+                      glob="ledger_line.parquet")
+
+
+def settlement_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore.fresh(spark, "receivables")
+    master = loaded_settlements(spark, source_dir, store)
+    ledger = settlements_stream(spark, source_dir)
+    return analytics.settlement_drift(master, ledger)
