@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from arflow.plans import exports
 from arflow.schemas import SETTLEMENT_MASTER_SCHEMA
-from arflow.sources.text import DelimitedLayout, read_delimited, write_delimited
+from arflow.sources.text import DelimitedLayout, read_delimited, read_delimited_text, write_delimited
 
 ROWS = [
     ("C165", " 100001 ", "AR CASH", 1000000001, 5, dt.datetime(2026, 9, 30, 12, 0), Decimal("100.00"), "CAD",
@@ -69,6 +69,8 @@ def test_quoted_layout_round_trip(spark):
     got = sorted(tuple(r) for r in back.collect())
     expected = [("100001", 'Émile "Le" Café; Ltée', 30, Decimal("1500.50")), ("100002", "  padded ", None, None),
                 ("100003", None, -1, Decimal("0.00"))]
+    text = read_delimited_text(spark, path, layout)
+    assert sorted(map(tuple, text.collect())) == sorted(map(tuple, layout.format(df).collect()))
     assert got == sorted(expected)
 
 
