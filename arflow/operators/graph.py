@@ -16,7 +16,11 @@ from arflow.session import cut_lineage
 
 def ancestors(edges: DataFrame, depth: int, id_col: str = "custid", parent_col: str = "parent",
               prefix: str = "h") -> DataFrame:
-    """Columns h1..h<depth>: the parent, its parent and so on, NULL after the first missing link."""
+    """Columns h1..h<depth>: the parent, its parent and so on, NULL after the first missing link.
+
+    The edge list is materialised once, so the self-joins do not each recompute its lineage.
+    """
+    edges = cut_lineage(edges.select(id_col, parent_col))
     links = edges.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_up"))
     out = edges.select(id_col, F.col(parent_col).alias(f"{prefix}1"))
     for level in range(2, depth + 1):
@@ -59,6 +63,7 @@ def resolve_roots(edges: DataFrame, id_col: str = "custid", parent_col: str = "p
     A chain ends at a node without a parent (a parent id with no row also ends it); a chain that
     revisits a node never ends, so its root and depth are NULL and ``in_loop`` is true.
     """
+    edges = cut_lineage(edges.select(id_col, parent_col))
     state = cut_lineage(_initial_state(edges, id_col, parent_col))
     resolved = state.filter("done").count()
     while True:

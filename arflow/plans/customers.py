@@ -17,6 +17,7 @@ from arflow import config
 from arflow.functions import codes
 from arflow.functions.dates import yyyymmdd_to_date
 from arflow.operators import graph, merge
+from arflow.session import cut_lineage
 from arflow.schemas import (
     CUSTOMER_ATTRIBUTES,
     CUSTOMER_COLUMNS,
@@ -382,12 +383,10 @@ def refresh_customers(extract: DataFrame, snapshot: DataFrame, master: DataFrame
     the master is replaced only after its write is complete.
     """
     synced = sync_snapshot(snapshot, extract)
-    if store is not None:
-        synced = store.write("customer_snapshot", synced)
+    synced = store.write("customer_snapshot", synced) if store is not None else cut_lineage(synced)
     cleared = clear_missing_parents(clear_self_parents(synced))
     errors = find_cycles(cleared)
-    if store is not None:
-        errors = store.write("customer_hierarchy_errors", errors)
+    errors = store.write("customer_hierarchy_errors", errors) if store is not None else cut_lineage(errors)
     repaired = break_cycles(cleared, errors)
     new_master = load_customer_master(master, repaired, now)
     if store is not None:
