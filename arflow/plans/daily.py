@@ -178,8 +178,8 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
                   export_folder: str) -> dict[str, DataFrame]:
     """The whole daily run over the source tables ``src`` and the masters in ``previous``.
 
-    Order: items and settlements, statements, customers, customer activity and reactivation,
-    statement links, due dates, exports, snapshot and history trimming. Each master is written
+    Order: items and settlements (loaded, then trimmed), statements, customers, customer
+    activity and reactivation, statement links, due dates, exports, snapshot and snapshot pruning. Each master is written
     as a new version before the next step reads it.
     """
     store = previous
@@ -192,9 +192,11 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
                                             src.ledger_payline, today, now)
         items = rebuilt["items"]
         settled = rebuilt["settlements"]
-    items = store.write("item_master", items)
-    settled = store.write("settlement_master", loads.load_settlements(
-        settled, src.ledger_payline, src.ledger_line, src.ledger_head, today, now))
+    settled = loads.load_settlements(settled, src.ledger_payline, src.ledger_line, src.ledger_head, today, now)
+    trimmed = loads.retain_receivables(store.write("item_master", items),
+                                       store.write("settlement_master", settled), now)
+    items = store.write("item_master", trimmed["items"])
+    settled = store.write("settlement_master", trimmed["settlements"])
     k84 = store.read("statement_master", STATEMENT_MASTER_SCHEMA)
     k84 = store.write("statement_master", statements.load_statements(k84, src.k84_line, today, now))
     extract = cust.overlay_customers(src.ledger_element, src.ledger_group, src.ledger_address,
@@ -216,9 +218,6 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     history.take({"item_master": items, "settlement_master": settled, "customer_master": customers,
                   "statement_master": k84}, today)
     history.retain(today)
-    trimmed = loads.retain_receivables(items, settled, now)
-    items = store.write("item_master", trimmed["items"])
-    settled = store.write("settlement_master", trimmed["settlements"])
     return {"items": items, "settlements": settled, "customers": customers, "statements": k84,
             "watermarks": feeds}
 

@@ -49,9 +49,7 @@ def rebuild_receivables(lines: DataFrame, heads: DataFrame, groups: DataFrame, p
                         days: int = config.CLOSED_HISTORY_DAYS) -> dict[str, DataFrame]:
     """New item and settlement masters: open items, recently closed items, recent settlements."""
     start = today - dt.timedelta(days=days)
-    extracted = rcv.open_items(lines, heads, groups, today).unionByName(
-        rcv.closed_items(lines, heads, groups, start, -1, today)
-    )
+    extracted = rcv.open_and_recently_closed(lines, heads, groups, today, start)
     good, bad = valid_items(extracted)
     items = merge.stamp(good, now).select(*ITEM_MASTER_COLUMNS)
     paid = rcv.settlements(paylines, lines, heads, start, -1, today)

@@ -134,8 +134,12 @@ def _semi_join_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
-                    changed_keys: DataFrame | None = None) -> DataFrame:
-    """One row per receivable item with its totals, original line and header fields."""
+                    changed_keys: DataFrame | None = None, window: Column | None = None) -> DataFrame:
+    """One row per receivable item with its totals, original line and header fields.
+
+    With ``window`` (a predicate on line columns) the column ``changed`` tells whether any of
+    the item's receivable lines satisfies it.
+    """
     scoped = _grain(receivable_lines(lines))
     if changed_keys is not None:
         scoped = _semi_join_keys(scoped, changed_keys)
@@ -160,6 +164,7 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         F.any_value("docdate").alias("docdate"),
         F.any_value("inpdate").alias("inpdate"),
         F.any_value("curdoc").alias("curdoc"),
+        *([F.max(F.coalesce(window, F.lit(False))).alias("changed")] if window is not None else []),
     )
 
 
@@ -234,6 +239,19 @@ def closed_items(lines: DataFrame, heads: DataFrame, groups: DataFrame, start, d
     )
 
 
+def open_and_recently_closed(lines: DataFrame, heads: DataFrame, groups: DataFrame, today: dt.date,
+                             start: dt.date) -> DataFrame:
+    """Open items at ``today`` plus items closed by a change since ``start``, from one aggregation.
+
+    Equal to ``open_items`` united with ``closed_items(start, -1, today)``, but the ledger is
+    scanned and shuffled once: the change window becomes a per-item flag instead of a semi-join.
+    """
+    agg = item_aggregates(lines, heads, groups, window=in_window("moddate", start, -1, today))
+    opened = agg.filter((F.col("open_lines") > 0) & (F.col("inpdate") < F.lit(as_datetime(today))))
+    closed = agg.filter((F.col("open_lines") == 0) & F.col("changed"))
+    return item_rows(opened, F.lit(None)).unionByName(item_rows(closed, F.col("last_paid"), "dual"))
+
+
 def _settlement_rows(paylines: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Pay records joined to their receivable line and header, before aggregation."""
     pay = paylines.filter((F.col("matchref") != 0) & F.col("cmpcode").isin(list(config.COMPANIES)))

@@ -128,3 +128,15 @@ def test_reactivation_reads_old_values(spark):
 def test_money_stays_decimal(spark):
     df = spark.createDataFrame([(Decimal("1.10"),)], "v decimal(20,2)")
     assert df.select((F.col("v") * 1).cast("decimal(20,2)")).schema[0].dataType.simpleString() == "decimal(20,2)"
+
+
+def test_single_pass_rebuild_equals_union(spark, sf_dir):
+    from arflow.plans import receivables as rcv
+    from arflow.sources.tables import Sources
+
+    s = Sources(spark, sf_dir)
+    today, start = dt.date(2026, 9, 1), dt.date(2026, 8, 25)
+    one = rcv.open_and_recently_closed(s.ledger_line, s.ledger_head, s.ledger_group, today, start)
+    two = rcv.open_items(s.ledger_line, s.ledger_head, s.ledger_group, today).unionByName(
+        rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, start, -1, today))
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, two.collect()), key=str)
