@@ -1,0 +1,21 @@
+"""Lookup joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    ``known_rows`` is an upper bound known from the parameters (for generated spines); without it
+    the rows are counted, which is cheap for the small tables this is meant for. Beyond the bound
+    the planner falls back to a shuffled join.
+    """
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -124,12 +124,12 @@ def diff_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Seque
     return joined.select(*keys, flag.alias("flag"), *picked)
 
 
-def validate(df: DataFrame, keys: Sequence[str], not_null: Sequence[str],
-             widths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (good, bad) by key, NOT NULL and width rules.
+def validation_reasons(df: DataFrame, keys: Sequence[str], not_null: Sequence[str],
+                       widths: Mapping[str, int]) -> DataFrame:
+    """``df`` with ``reason``: NULL for a good row, else the first failing rule by name.
 
-    Every copy of a repeated key is bad. A bad row carries ``reason``: the alphabetically first
-    of 'duplicate_key', 'not_null' and 'too_long' that it fails.
+    Every copy of a repeated key fails 'duplicate_key'; the rules are tried in alphabetical
+    order ('duplicate_key', 'not_null', 'too_long').
     """
     copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     null_hit = F.lit(False)
@@ -143,12 +143,22 @@ def validate(df: DataFrame, keys: Sequence[str], not_null: Sequence[str],
         .when(null_hit, F.lit("not_null"))
         .when(long_hit, F.lit("too_long"))
     )
-    tagged = df.withColumn("_copies", copies).withColumn("reason", reason).drop("_copies")
+    return df.withColumn("_copies", copies).withColumn("reason", reason).drop("_copies")
+
+
+def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, bad) rows of a DataFrame tagged by ``validation_reasons``."""
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull())
     return good, bad
 
 
+def validate(df: DataFrame, keys: Sequence[str], not_null: Sequence[str],
+             widths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (good, bad) by key, NOT NULL and width rules (see ``validation_reasons``)."""
+    return split_valid(validation_reasons(df, keys, not_null, widths))
+
+
 def retain(df: DataFrame, column: str, cutoff: dt.datetime | dt.date | Column) -> DataFrame:
     """Keep rows whose ``column`` is NULL or not before ``cutoff``."""
     bound = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)

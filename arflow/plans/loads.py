@@ -16,6 +16,7 @@ from arflow import config
 from arflow.operators import merge
 from arflow.plans import receivables as rcv
 from arflow.plans import rules
+from arflow.session import cut_lineage
 from arflow.schemas import (
     ITEM_KEY,
     ITEM_MASTER_COLUMNS,
@@ -30,9 +31,16 @@ def scalar(df: DataFrame):
     return None if row is None else row[0]
 
 
-def valid_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split extracted items into rows fit for the master and the quarantine."""
-    return merge.validate(items, ITEM_KEY, config.ITEM_NOT_NULL, config.ITEM_WIDTHS)
+def valid_items(items: DataFrame, materialise: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split extracted items into rows fit for the master and the quarantine.
+
+    The tagged extract is written once, so the master and the quarantine are both read from it
+    instead of each recomputing the extract.
+    """
+    tagged = merge.validation_reasons(items, ITEM_KEY, config.ITEM_NOT_NULL, config.ITEM_WIDTHS)
+    if materialise:
+        tagged = cut_lineage(tagged)
+    return merge.split_valid(tagged)
 
 
 def quarantine_report(bad: DataFrame) -> DataFrame:

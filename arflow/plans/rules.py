@@ -1,8 +1,8 @@
 """Cross-domain rules: period close dates and terms-driven due dates.
 
 The month-end calendar does not grow with the ledger (one row per accounting period), so its
-day-by-day expansion has a size bound set by the calendar's span and is broadcast to the item
-join; the range lookup ``startdate <= d < cutoffdate`` becomes an equi-join on the day.
+day-by-day expansion is small; it is broadcast to the item join behind a row-count check, and
+the range lookup ``startdate <= d < cutoffdate`` becomes an equi-join on the day.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from arflow import config
 from arflow.functions.dates import date_spine, day_of_month
+from arflow.operators.lookup import bounded_broadcast
 
 
 def period_days(calendar: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def period_close_dates(calendar: DataFrame, start: dt.date, end: dt.date) -> Dat
     spine = calendar.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
     )
-    return spine.join(F.broadcast(period_days(calendar)), "day", "left").select(
+    return spine.join(bounded_broadcast(period_days(calendar)), "day", "left").select(
         "day", F.col("year").cast("smallint"), F.col("period").cast("tinyint"), "closedate"
     )
 
@@ -70,7 +71,7 @@ def due_dates(items: DataFrame, customers: DataFrame, calendar: DataFrame, state
     to_close, direct = due_date_rule(F.col("_terms"), F.col("docdate"), F.col("k84acctdate"), min_k84)
     work = work.withColumn("_close_day", to_close).withColumn("_direct", direct)
     days = period_days(calendar).select(F.col("day").alias("_close_day"), F.col("closedate").alias("_closed"))
-    work = work.join(F.broadcast(days), "_close_day", "left")
+    work = work.join(bounded_broadcast(days), "_close_day", "left")
     candidate = F.when(F.col("_close_day").isNotNull(), F.col("_closed")).otherwise(F.col("_direct"))
     eligible = F.col("duedate").isNull() & F.col("_is_customer").isNotNull()
     new_due = F.when(eligible, candidate)

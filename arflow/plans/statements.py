@@ -17,6 +17,7 @@ from arflow import config
 from arflow.functions.codes import digits_to_int
 from arflow.functions.dates import add_months_ts, as_datetime, yyyymmdd_to_timestamp
 from arflow.operators import merge
+from arflow.operators.lookup import bounded_broadcast
 from arflow.schemas import STATEMENT_KEY, STATEMENT_MASTER_COLUMNS
 
 HEADER_FIELDS = {"rptdate": (69, 8), "acctdate": (77, 8), "secid": (85, 5)}
@@ -44,13 +45,16 @@ def statement_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files_for_dates(lines: DataFrame, dates: DataFrame, floor: dt.datetime | None) -> DataFrame:
-    """Files whose name is expected for one of ``dates`` (a bounded spine of accounting days)."""
+def _files_for_dates(lines: DataFrame, dates: DataFrame, floor: dt.datetime | None,
+                     max_days: int) -> DataFrame:
+    """Files whose name is expected for one of ``dates``, a spine of at most ``max_days`` days."""
     expected = dates.select("acctdate", expected_name(F.col("acctdate")).alias("file_name"))
     files = statement_files(lines)
     if floor is not None:
         files = files.filter(F.col("file_modified") >= F.lit(floor))
-    return files.join(F.broadcast(expected), "file_name").select("file_path", "acctdate")
+    return files.join(bounded_broadcast(expected, known_rows=max_days), "file_name").select(
+        "file_path", "acctdate"
+    )
 
 
 def pending_statements(master: DataFrame, lines: DataFrame, today: dt.date,
@@ -73,7 +77,7 @@ def pending_statements(master: DataFrame, lines: DataFrame, today: dt.date,
         F.explode(F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>")))
         .alias("acctdate")
     )
-    return _files_for_dates(lines, spine, floor)
+    return _files_for_dates(lines, spine, floor, (as_datetime(today) - floor).days + 1)
 
 
 def statements_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -81,7 +85,7 @@ def statements_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFr
     spine = lines.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("acctdate")
     )
-    return _files_for_dates(lines, spine, None)
+    return _files_for_dates(lines, spine, None, (end - start).days + 1)
 
 
 def parse_statements(lines: DataFrame) -> DataFrame:
