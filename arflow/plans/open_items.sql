@@ -1,5 +1,6 @@
 -- Open receivable items as of 2026-10-01, written in two branches (invoices per document,
 -- other documents per document and customer element) as an independent statement of the rules.
+-- Open and paid alternate amounts are sums of each line's own alternate view.
 WITH cmp AS (
     SELECT * FROM (VALUES ('C165', 'CAD', 'USD'), ('C310', 'CAD', 'USD'), ('U125', 'USD', 'CAD'))
         AS t(code, homecur, dualcur)
@@ -15,9 +16,16 @@ head AS (
       AND doccode <> 'DISPERSE' AND doccode NOT LIKE 'YB%'
 ),
 arl AS (
-    SELECT l.*, trim(l.docnum) AS docnum_t FROM ledger_line l
-    WHERE el1 IN ('112111', '112121') AND matchlevel = 5 AND statpay IN (84, 89)
-      AND cmpcode IN ('C165', 'C310', 'U125')
+    SELECT l.*, trim(l.docnum) AS docnum_t,
+           CASE WHEN (CASE WHEN l.cmpcode LIKE 'U%' THEN lg.grpcode = 'CAD' ELSE lg.grpcode = 'USE' END)
+                THEN CASE WHEN lh.curdoc = c.homecur THEN l.valuedual ELSE l.valuehome END END AS line_alt
+    FROM ledger_line l
+    JOIN cmp c ON c.code = l.cmpcode
+    LEFT JOIN grp lg ON lg.cmpcode = l.cmpcode AND lg.code = l.el5
+    LEFT JOIN (SELECT DISTINCT cmpcode, doccode, trim(docnum) AS docnum_t, curdoc FROM ledger_head) lh
+      ON lh.cmpcode = l.cmpcode AND lh.doccode = l.doccode AND lh.docnum_t = trim(l.docnum)
+    WHERE l.el1 IN ('112111', '112121') AND l.matchlevel = 5 AND l.statpay IN (84, 89)
+      AND l.cmpcode IN ('C165', 'C310', 'U125')
 ),
 inv_tot AS (
     SELECT cmpcode, doccode, docnum_t,
@@ -27,7 +35,9 @@ inv_tot AS (
            sum(CASE WHEN statpay = 84 THEN valuedual END) AS open_dual,
            sum(CASE WHEN statpay = 89 THEN valuedoc END) AS pay_doc,
            sum(CASE WHEN statpay = 89 THEN valuehome END) AS pay_home,
-           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual
+           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual,
+           sum(CASE WHEN statpay = 84 THEN line_alt END) AS open_alt,
+           sum(CASE WHEN statpay = 89 THEN line_alt END) AS pay_alt
     FROM arl WHERE doccode IN ('SALE-INV-CDN', 'SALE-INV-USD')
     GROUP BY cmpcode, doccode, docnum_t
 ),
@@ -49,7 +59,9 @@ oth_tot AS (
            sum(CASE WHEN statpay = 84 THEN valuedual END) AS open_dual,
            sum(CASE WHEN statpay = 89 THEN valuedoc END) AS pay_doc,
            sum(CASE WHEN statpay = 89 THEN valuehome END) AS pay_home,
-           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual
+           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual,
+           sum(CASE WHEN statpay = 84 THEN line_alt END) AS open_alt,
+           sum(CASE WHEN statpay = 89 THEN line_alt END) AS pay_alt
     FROM arl WHERE doccode NOT IN ('SALE-INV-CDN', 'SALE-INV-USD')
     GROUP BY cmpcode, doccode, docnum_t, el5
 ),
@@ -64,10 +76,12 @@ oth_org AS (
     ) WHERE rn = 1
 ),
 items AS (
-    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual, o.*
+    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual,
+           t.open_alt, t.pay_alt, o.*
     FROM inv_tot t JOIN inv_org o USING (cmpcode, doccode, docnum_t)
     UNION ALL
-    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual, o.*
+    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual,
+           t.open_alt, t.pay_alt, o.*
     FROM oth_tot t JOIN oth_org o USING (cmpcode, doccode, docnum_t, el5)
 ),
 shaped AS (
@@ -100,13 +114,11 @@ SELECT
     CAST(mask * CASE WHEN homecur = 'USD' THEN valuehome ELSE valuedual END AS DECIMAL(20, 2)) AS orgval_norm,
     CAST(open_doc AS DECIMAL(20, 2)) AS openval_doc,
     CAST(open_home AS DECIMAL(20, 2)) AS openval_home,
-    CAST(CASE WHEN has_alt THEN CASE WHEN curdoc = homecur THEN open_dual ELSE open_home END END
-         AS DECIMAL(20, 2)) AS openval_alt,
+    CAST(open_alt AS DECIMAL(20, 2)) AS openval_alt,
     CAST(CASE WHEN homecur = 'USD' THEN open_home ELSE open_dual END AS DECIMAL(20, 2)) AS openval_norm,
     CAST(pay_doc AS DECIMAL(20, 2)) AS payval_doc,
     CAST(pay_home AS DECIMAL(20, 2)) AS payval_home,
-    CAST(CASE WHEN has_alt THEN CASE WHEN curdoc = homecur THEN pay_dual ELSE pay_home END END
-         AS DECIMAL(20, 2)) AS payval_alt,
+    CAST(pay_alt AS DECIMAL(20, 2)) AS payval_alt,
     CAST(CASE WHEN homecur = 'USD' THEN pay_home ELSE pay_dual END AS DECIMAL(20, 2)) AS payval_norm,
     CAST(NULL AS DATE) AS k84acctdate, CAST(NULL AS DATE) AS duedate
 FROM shaped

@@ -147,6 +147,10 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
     tagged = _with_group(joined, groups)
     is_open = F.col("statpay") == config.STATPAY_OPEN
     is_paid = F.col("statpay") == config.STATPAY_PAID
+    line_alt = codes.has_alternate_view(F.col("cmpcode"), F.col("grpcode"))
+    same_cur = F.col("curdoc") == codes.home_currency(F.col("cmpcode"))
+    alt_by_document = F.when(line_alt, F.when(same_cur, F.col("valuedual")).otherwise(F.col("valuehome")))
+    alt_by_dual = F.when(line_alt, F.col("valuedual"))
     original = F.struct(
         "doclinenum", "el5", "grpcode", "el1", "valuedoc", "valuehome", "valuedual",
         "ref1", "ref2", "ref3", "ref4", "ref5", "descr",
@@ -160,6 +164,10 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         F.sum(F.when(is_paid, F.col("valuedoc"))).alias("pay_doc"),
         F.sum(F.when(is_paid, F.col("valuehome"))).alias("pay_home"),
         F.sum(F.when(is_paid, F.col("valuedual"))).alias("pay_dual"),
+        F.sum(F.when(is_open, alt_by_document)).alias("open_alt_document"),
+        F.sum(F.when(is_open, alt_by_dual)).alias("open_alt_dual"),
+        F.sum(F.when(is_paid, alt_by_document)).alias("pay_alt_document"),
+        F.sum(F.when(is_paid, alt_by_dual)).alias("pay_alt_dual"),
         F.max(F.when(is_paid, F.col("moddate"))).alias("last_paid"),
         F.any_value("docdate").alias("docdate"),
         F.any_value("inpdate").alias("inpdate"),
@@ -169,15 +177,22 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
 
 
 def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "document") -> DataFrame:
-    """Project item aggregates to the item layout; drop items without a usable original line."""
+    """Project item aggregates to the item layout; drop items without a usable original line.
+
+    Original amounts and the alternate currency come from the original line; open and paid
+    amounts are sums of each line's own currency views, so a line whose customer has no
+    alternate view adds nothing to the alternate totals.
+    """
     agg = aggregates.filter(F.col("org").isNotNull() & (F.col("org.valuedoc") != 0))
     cmp = F.col("cmpcode")
     cur = F.col("curdoc")
     alt_flag = codes.has_alternate_view(cmp, F.col("org.grpcode"))
     mask = codes.original_mask(F.col("doccode"))
     org_alt, org_norm = _views(cmp, cur, alt_flag, F.col("org.valuehome"), F.col("org.valuedual"), alt_rule)
-    open_alt, open_norm = _views(cmp, cur, alt_flag, F.col("open_home"), F.col("open_dual"), alt_rule)
-    pay_alt, pay_norm = _views(cmp, cur, alt_flag, F.col("pay_home"), F.col("pay_dual"), alt_rule)
+    _, open_norm = _views(cmp, cur, alt_flag, F.col("open_home"), F.col("open_dual"), alt_rule)
+    _, pay_norm = _views(cmp, cur, alt_flag, F.col("pay_home"), F.col("pay_dual"), alt_rule)
+    open_alt = F.col("open_alt_dual" if alt_rule == "dual" else "open_alt_document")
+    pay_alt = F.col("pay_alt_dual" if alt_rule == "dual" else "pay_alt_document")
     out = agg.select(
         cmp.alias("cmpcode"),
         codes.customer_id(F.col("org.el5")).alias("custid"),
