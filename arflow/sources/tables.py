@@ -67,3 +67,31 @@ def read_id_list(spark: SparkSession, path: str, column: str = "custid") -> Data
     """A one-column list of ids from a text file, trimmed, blank lines skipped."""
     ids = spark.read.text(path).select(F.trim("value").alias(column))
     return ids.filter(F.col(column) != "")
+
+
+def read_table(spark: SparkSession, source: str, table: str | None = None, query: str | None = None,
+               options: dict[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Scan a table or query from a JDBC database or a Parquet path.
+
+    For ``jdbc:`` URLs, ``options`` may carry ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` so that the scan is split across tasks, and ``fetchsize``. A query's parameters
+    are bound by the database, never pasted into the text. Parquet paths are read with ``schema``
+    when given, so nothing is inferred.
+    """
+    if source.startswith("jdbc:"):
+        reader = spark.read.format("jdbc").option("url", source)
+        if query is not None:
+            reader = reader.option("query", query)
+        else:
+            reader = reader.option("dbtable", table)
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        df = reader.load()
+        return conform(df, schema) if schema is not None else df
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(source)
+
+
+def cap(df: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows of an extract; 0 means no cap."""
+    return df if max_rows <= 0 else df.limit(max_rows)
