@@ -133,30 +133,32 @@ def _semi_join_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return lines.join(keys, cond, "left_semi")
 
 
+ORIGINAL_FIELDS = [
+    "doclinenum", "el5", "el1", "valuedoc", "valuehome", "valuedual",
+    "ref1", "ref2", "ref3", "ref4", "ref5", "descr",
+]
+
+
 def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
                     changed_keys: DataFrame | None = None, window: Column | None = None) -> DataFrame:
     """One row per receivable item with its totals, original line and header fields.
 
-    With ``window`` (a predicate on line columns) the column ``changed`` tells whether any of
-    the item's receivable lines satisfies it.
+    Lines are first aggregated per (item, customer element), which is where the currency group
+    is decided; only those partial rows are joined to the groups, re-aggregated per item and
+    joined to the posted headers. The ledger lines themselves are shuffled once, after a
+    map-side partial aggregation. With ``window`` (a predicate on line columns) the column
+    ``changed`` tells whether any of the item's receivable lines satisfies it.
     """
-    scoped = _grain(receivable_lines(lines))
+    scoped = _grain(receivable_lines(lines)).filter(
+        (F.col("doccode") != config.EXCLUDED_DOCCODE)
+        & ~F.col("doccode").startswith(config.EXCLUDED_DOCCODE_PREFIX)
+    )
     if changed_keys is not None:
         scoped = _semi_join_keys(scoped, changed_keys)
-    joined = scoped.join(item_headers(heads), ["cmpcode", "doccode", "docnum_t"])
-    tagged = _with_group(joined, groups)
     is_open = F.col("statpay") == config.STATPAY_OPEN
     is_paid = F.col("statpay") == config.STATPAY_PAID
-    line_alt = codes.has_alternate_view(F.col("cmpcode"), F.col("grpcode"))
-    same_cur = F.col("curdoc") == codes.home_currency(F.col("cmpcode"))
-    alt_by_document = F.when(line_alt, F.when(same_cur, F.col("valuedual")).otherwise(F.col("valuehome")))
-    alt_by_dual = F.when(line_alt, F.col("valuedual"))
-    original = F.struct(
-        "doclinenum", "el5", "grpcode", "el1", "valuedoc", "valuehome", "valuedual",
-        "ref1", "ref2", "ref3", "ref4", "ref5", "descr",
-    )
-    return tagged.groupBy(*ITEM_GRAIN).agg(
-        F.min(F.when(F.col("grpcode").isNotNull(), original)).alias("org"),
+    per_element = scoped.groupBy(*ITEM_GRAIN, "el5").agg(
+        F.min(F.struct(*ORIGINAL_FIELDS)).alias("first"),
         F.count(F.when(is_open, 1)).alias("open_lines"),
         F.sum(F.when(is_open, F.col("valuedoc"))).alias("open_doc"),
         F.sum(F.when(is_open, F.col("valuehome"))).alias("open_home"),
@@ -164,16 +166,29 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         F.sum(F.when(is_paid, F.col("valuedoc"))).alias("pay_doc"),
         F.sum(F.when(is_paid, F.col("valuehome"))).alias("pay_home"),
         F.sum(F.when(is_paid, F.col("valuedual"))).alias("pay_dual"),
-        F.sum(F.when(is_open, alt_by_document)).alias("open_alt_document"),
-        F.sum(F.when(is_open, alt_by_dual)).alias("open_alt_dual"),
-        F.sum(F.when(is_paid, alt_by_document)).alias("pay_alt_document"),
-        F.sum(F.when(is_paid, alt_by_dual)).alias("pay_alt_dual"),
         F.max(F.when(is_paid, F.col("moddate"))).alias("last_paid"),
-        F.any_value("docdate").alias("docdate"),
-        F.any_value("inpdate").alias("inpdate"),
-        F.any_value("curdoc").alias("curdoc"),
         *([F.max(F.coalesce(window, F.lit(False))).alias("changed")] if window is not None else []),
     )
+    tagged = _with_group(per_element, groups)
+    alt = codes.has_alternate_view(F.col("cmpcode"), F.col("grpcode"))
+    original = F.struct(*[F.col(f"first.{n}").alias(n) for n in ORIGINAL_FIELDS], F.col("grpcode"))
+    items = tagged.groupBy(*ITEM_GRAIN).agg(
+        F.min(F.when(F.col("grpcode").isNotNull(), original)).alias("org"),
+        F.sum("open_lines").alias("open_lines"),
+        *[F.sum(c).alias(c) for c in ("open_doc", "open_home", "open_dual", "pay_doc", "pay_home", "pay_dual")],
+        F.max("last_paid").alias("last_paid"),
+        F.sum(F.when(alt, F.col("open_dual"))).alias("open_alt_dual"),
+        F.sum(F.when(alt, F.col("open_home"))).alias("open_alt_home"),
+        F.sum(F.when(alt, F.col("pay_dual"))).alias("pay_alt_dual"),
+        F.sum(F.when(alt, F.col("pay_home"))).alias("pay_alt_home"),
+        *([F.max("changed").alias("changed")] if window is not None else []),
+    )
+    joined = items.join(item_headers(heads), ["cmpcode", "doccode", "docnum_t"])
+    same_cur = F.col("curdoc") == codes.home_currency(F.col("cmpcode"))
+    return joined.withColumns({
+        "open_alt_document": F.when(same_cur, F.col("open_alt_dual")).otherwise(F.col("open_alt_home")),
+        "pay_alt_document": F.when(same_cur, F.col("pay_alt_dual")).otherwise(F.col("pay_alt_home")),
+    })
 
 
 def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "document") -> DataFrame:
