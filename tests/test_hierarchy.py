@@ -95,3 +95,39 @@ def test_levels_are_root_first(spark):
     assert levels["500000"] == ("500000", None, None, None, None)
     assert levels["500002"] == ("500000", "500001", "500002", None, None)
     assert levels["500006001"] == ("500003", "500004", "500005", "500006", "500006001")
+
+
+def _walk(parents, c):
+    seen, node, depth = set(), c, 0
+    while parents.get(node) is not None and node not in seen:
+        seen.add(node)
+        node = parents[node]
+        depth += 1
+    if parents.get(node) is None and node not in seen:
+        return node, depth, False
+    return None, None, True
+
+
+def test_roots_on_the_tables_match_brute_force(spark, sf_dir):
+    from arflow.plans import runs
+
+    broken = runs.break_cycles(spark, sf_dir)
+    parents = {r.custid: r.parent for r in broken.collect()}
+    got = {r.custid: (r.root, r.depth, r.in_loop) for r in runs.hierarchy_roots(spark, sf_dir).collect()}
+    assert got == {c: _walk(parents, c) for c in parents}
+
+
+def test_loop_members_on_the_tables_match_brute_force(spark, sf_dir):
+    from arflow.plans import runs
+
+    parents = {r.custid: r.parent for r in runs.clear_missing_parents(spark, sf_dir).collect()}
+    expected = {}
+    for c in parents:
+        node, path = parents.get(c), [c]
+        while node is not None and node != c and node not in path:
+            path.append(node)
+            node = parents.get(node)
+        if node == c:
+            expected[c] = (len(path), min(path))
+    got = {r.custid: (r.loop_size, r.loop_min) for r in runs.cycle_members(spark, sf_dir).collect()}
+    assert got == expected and expected
