@@ -164,12 +164,18 @@ def link_key(secid: Column, xactid: Column) -> Column:
 
 
 def link_statements(items: DataFrame, master: DataFrame, now: dt.datetime) -> DataFrame:
-    """Set the statement accounting date (and lastmod) on unlinked items whose reference matches."""
+    """Set the statement accounting date (and lastmod) on unlinked items whose reference matches.
+
+    Only unlinked items with a reference take part in the join; the others (often most rows,
+    many with a NULL reference that would all hash to one partition) pass through unshuffled.
+    """
     keys = master.groupBy(link_key(F.col("secid"), F.col("xactid")).alias("key")).agg(
         F.min(F.to_date("acctdate")).alias("k84date")
     )
-    return merge.update_matched(
-        items, keys, [F.col("t.xactref") == F.col("s.key")],
+    waiting = F.col("k84acctdate").isNull() & F.col("xactref").isNotNull()
+    linked = merge.update_matched(
+        items.filter(waiting), keys, [F.col("t.xactref") == F.col("s.key")],
         {"k84acctdate": F.col("s.k84date"), "lastmod": F.lit(now).cast("timestamp_ntz")},
-        guard=F.col("t.k84acctdate").isNull() & F.col("s.k84date").isNotNull(),
+        guard=F.col("s.k84date").isNotNull(),
     )
+    return linked.unionByName(items.filter(~waiting))
