@@ -150,6 +150,8 @@ def run_feeds(state: DataFrame, sources: dict[str, DataFrame], now: dt.datetime,
               store: TableStore) -> DataFrame:
     """Export each feed's rows changed since its watermark; advance a watermark after its write.
 
+    Every delivery also carries an empty customer-overlay file (header only).
+
     ``state`` is a few rows (one per feed), so its values are read on the driver to drive the
     writes. A feed whose write fails keeps its previous high-water mark.
     """
@@ -170,6 +172,8 @@ def run_feeds(state: DataFrame, sources: dict[str, DataFrame], now: dt.datetime,
         except Exception:
             continue
         advanced[feed] = now
+    exports.empty_feed(state.sparkSession, exports.CUSTOMER_FEED, folder,
+                       f"{now.strftime('%Y-%m-%d_%H%M%S')}_CUST_OVERLAY.TXT")
     new_state = state.sparkSession.createDataFrame(sorted(advanced.items()), WATERMARK_SCHEMA)
     return store.write("feed_watermark", new_state)
 

@@ -82,3 +82,22 @@ def test_settlement_snapshot_round_trip(spark):
     back = read_delimited(spark, path, exports.SETTLEMENT_SNAPSHOT).select(*df.columns)
     back = back.select(*[back[f.name].cast(f.dataType) for f in df.schema.fields])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_empty_overlay_feed_is_header_only_with_crlf(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    path = exports.empty_feed(spark, exports.CUSTOMER_FEED, folder, "CUST_OVERLAY.TXT")
+    data = open(path, "rb").read()
+    assert data.endswith(b"\r\n") and data.count(b"\r\n") == 1
+    assert data.decode().startswith("custid|name|add1|")
+
+
+def test_split_and_route(spark):
+    from arflow.operators.relational import route, split
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, c string")
+    yes, no = split(df, F.col("c") == "a")
+    assert [r.n for r in yes.collect()] == [1] and sorted(r.n for r in no.collect()) == [2, 3]
+    parts = route(df, "c", ["a", "b"])
+    assert {k: sorted(r.n for r in v.collect()) for k, v in parts.items()} == {"a": [1], "b": [2], None: [3]}
