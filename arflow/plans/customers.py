@@ -145,7 +145,7 @@ def overlay_clients(clients: DataFrame, revenue: DataFrame) -> DataFrame:
         _t("client_postal_code").alias("postcode"),
         yyyymmdd_to_date("client_start_date").alias("createdate"),
         _numeric(_t("payment_terms")).try_cast("tinyint").alias("terms"),
-        F.col("credit_lim_per_client").cast(MONEY).alias("creditlim"),
+        F.col("credit_lim_per_client").try_cast(MONEY).alias("creditlim"),
         F.col("roll_12_mth_rev").cast(MONEY).alias("ttmrev"),
         _t("salesforce_service_id").alias("sfid"),
         _t("corporate_code").alias("corpcode"),
