@@ -25,48 +25,57 @@ MONTH_START = dt.date(2026, 9, 1)
 
 
 def currency_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document, home, alternate and USD amounts of every in-scope receivable line."""
     s = Sources(spark, source_dir)
     return rcv.currency_views(s.ledger_line, s.ledger_head, s.ledger_group)
 
 
 def open_items(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Receivable items that still have an open line and were posted before ``today``."""
     s = Sources(spark, source_dir)
     return rcv.open_items(s.ledger_line, s.ledger_head, s.ledger_group, today)
 
 
 def changed_items(spark: SparkSession, source_dir: str, start: dt.date = MONTH_START,
                   days: int = -1, today: dt.date = RUN_DAY) -> DataFrame:
+    """Current state of items with a receivable line modified in the change window."""
     s = Sources(spark, source_dir)
     return rcv.changed_items(s.ledger_line, s.ledger_head, s.ledger_group, start, days, today)
 
 
 def closed_items(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 9, 24),
                  days: int = 7, today: dt.date = RUN_DAY) -> DataFrame:
+    """Changed items without an open line, alternate amounts from the dual value."""
     s = Sources(spark, source_dir)
     return rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, start, days, today)
 
 
 def settlements(spark: SparkSession, source_dir: str, start: dt.date = MONTH_START,
                 days: int = -1, today: dt.date = RUN_DAY) -> DataFrame:
+    """Settled amounts per document, customer, match, payment day and currency in the window."""
     s = Sources(spark, source_dir)
     return rcv.settlements(s.ledger_payline, s.ledger_line, s.ledger_head, start, days, today)
 
 
 def settlements_between(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 7, 1),
                         end: dt.date = dt.date(2026, 9, 30)) -> DataFrame:
+    """Settled amounts over an inclusive range of payment days."""
     s = Sources(spark, source_dir)
     return rcv.settlements_between(s.ledger_payline, s.ledger_line, s.ledger_head, start, end)
 
 
 def net_balances(spark: SparkSession, source_dir: str, year: int = 2026, period: int = 9) -> DataFrame:
+    """Year-to-period actual USD receivable balance per customer."""
     return rcv.net_balances(Sources(spark, source_dir).ledger_balance, year, period)
 
 
 def customer_id_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer id and parent id of every distinct element code."""
     return rcv.customer_id_decode(Sources(spark, source_dir).ledger_element)
 
 
 def source_system_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source system and original-amount mask per (document code, customer element)."""
     return rcv.source_system_decode(Sources(spark, source_dir).ledger_line)
 
 
@@ -89,6 +98,7 @@ def ingest_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def terms_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Terms code, account status and bond type of every element version."""
     return cust.terms_decode(Sources(spark, source_dir).ledger_element)
 
 
@@ -96,16 +106,19 @@ def terms_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 # Customers
 
 def ledger_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest live version of each ledger customer with addresses and decoded attributes."""
     s = Sources(spark, source_dir)
     return cust.ledger_customers(s.ledger_element, s.ledger_group, s.ledger_address)
 
 
 def overlay_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows of second-source clients that have revenue."""
     s = Sources(spark, source_dir)
     return cust.overlay_clients(s.gql_client, s.gql_revenue)
 
 
 def overlay_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows of second-source accounts (client number plus account)."""
     s = Sources(spark, source_dir)
     return cust.overlay_accounts(s.gql_account, s.gql_client)
 
@@ -119,10 +132,12 @@ def customer_extract(s: Sources, elements: DataFrame | None = None) -> DataFrame
 
 
 def overlay_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's customer extract: ledger customers with the second source overlaid."""
     return customer_extract(Sources(spark, source_dir))
 
 
 def clear_self_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer hierarchy links without self-references."""
     return cust.clear_self_parents(overlay_customers(spark, source_dir)).select("custid", "parent")
 
 
@@ -132,6 +147,7 @@ def _cleared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clear_missing_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer hierarchy links that point only at existing customers."""
     return _cleared_customers(spark, source_dir)
 
 
@@ -147,14 +163,17 @@ def _broken_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def break_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer hierarchy with short client loops broken (captions keep their parent)."""
     return _broken_customers(spark, source_dir)
 
 
 def hierarchy_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root, depth and loop flag of every customer, with no depth limit."""
     return cust.hierarchy_roots(_broken_customers(spark, source_dir))
 
 
 def cycle_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers on a parent loop of any length, with loop size and smallest id."""
     return cust.cycle_members(_cleared_customers(spark, source_dir))
 
 
@@ -162,12 +181,14 @@ def cycle_members(spark: SparkSession, source_dir: str) -> DataFrame:
 # Statements
 
 def pending_statements(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Statement files to load into an empty statement master on ``today``."""
     s = Sources(spark, source_dir)
     empty = spark.createDataFrame([], STATEMENT_MASTER_SCHEMA)
     return stm.pending_statements(empty, s.k84_line, today)
 
 
 def parse_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail records of every statement file that has a header."""
     return stm.parse_statements(Sources(spark, source_dir).k84_line)
 
 
@@ -188,12 +209,14 @@ def statement_master_runs(spark: SparkSession, source_dir: str,
 
 
 def load_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement master after two daily loads (2026-06-01 and the run day) from empty."""
     return statement_master_runs(spark, source_dir)
 
 
 def backfill_statements(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2026, 2, 2),
                         end: dt.date = dt.date(2026, 3, 31),
                         now: dt.datetime = dt.datetime(2026, 10, 1, 9, 0, 0)) -> DataFrame:
+    """Statement master after a backfill of an accounting-date range."""
     store = TableStore.fresh(spark, "statements")
     master = statement_master_runs(spark, source_dir, store=store)
     lines = Sources(spark, source_dir).k84_line
@@ -202,6 +225,7 @@ def backfill_statements(spark: SparkSession, source_dir: str, start: dt.date = d
 
 def retain_statements(spark: SparkSession, source_dir: str,
                       now: dt.datetime = dt.datetime(2026, 10, 1, 6, 0, 0), months: int = 6) -> DataFrame:
+    """Statement master of the first daily load trimmed to six months before ``now``."""
     store = TableStore.fresh(spark, "statements")
     master = statement_master_runs(spark, source_dir, (FIRST_STATEMENT_RUN,), store)
     return store.write("statement_master", stm.retain_statements(master, now, months))
@@ -217,6 +241,7 @@ LOAD_NOW = dt.datetime(2026, 10, 1, 6, 0, 0)
 
 def rebuilt_masters(spark: SparkSession, source_dir: str, store: TableStore,
                     today: dt.date = REBUILD_DAY, now: dt.datetime = REBUILD_NOW) -> dict[str, DataFrame]:
+    """Item and settlement masters rebuilt from the ledger, written to ``store``."""
     s = Sources(spark, source_dir)
     built = loads.rebuild_receivables(s.ledger_line, s.ledger_head, s.ledger_group, s.ledger_payline, today, now)
     store.write("item_quarantine", built["quarantine"])
@@ -227,6 +252,7 @@ def rebuilt_masters(spark: SparkSession, source_dir: str, store: TableStore,
 
 
 def rebuild_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New item master: open items plus recently closed ones (settlements written aside)."""
     return rebuilt_masters(spark, source_dir, TableStore.fresh(spark, "receivables"))["items"]
 
 
@@ -250,15 +276,18 @@ def loaded_settlements(spark: SparkSession, source_dir: str, store: TableStore)
 
 
 def load_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item master after the rebuild and one daily incremental load."""
     return loaded_items(spark, source_dir, TableStore.fresh(spark, "receivables"))
 
 
 def load_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlement master after the rebuild and one daily insert-only load."""
     return loaded_settlements(spark, source_dir, TableStore.fresh(spark, "receivables"))
 
 
 def repair_alt_amounts(spark: SparkSession, source_dir: str,
                        now: dt.datetime = dt.datetime(2026, 10, 1, 8, 0, 0)) -> DataFrame:
+    """Item master with the alternate amounts of open items refreshed."""
     s = Sources(spark, source_dir)
     store = TableStore.fresh(spark, "receivables")
     master = loaded_items(spark, source_dir, store)
@@ -267,6 +296,7 @@ def repair_alt_amounts(spark: SparkSession, source_dir: str,
 
 
 def retain_receivables(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Item master without items cleared before the retention cutoff."""
     store = TableStore.fresh(spark, "receivables")
     items = loaded_items(spark, source_dir, store)
     settled = loaded_settlements(spark, source_dir, store)
@@ -278,6 +308,7 @@ def retain_receivables(spark: SparkSession, source_dir: str, days: int = 7) -> D
 
 def link_statements(spark: SparkSession, source_dir: str,
                     now: dt.datetime = dt.datetime(2026, 10, 1, 6, 30, 0)) -> DataFrame:
+    """Item master with statement accounting dates set from matching statement records."""
     store = TableStore.fresh(spark, "receivables")
     items = loaded_items(spark, source_dir, store)
     k84 = statement_master_runs(spark, source_dir, store=store)
@@ -287,6 +318,7 @@ def link_statements(spark: SparkSession, source_dir: str,
 
 def unlinked_statements(spark: SparkSession, source_dir: str,
                         now: dt.datetime = dt.datetime(2026, 10, 1, 6, 30, 0)) -> DataFrame:
+    """Statement records no item references, and linkable items still unlinked."""
     store = TableStore.fresh(spark, "receivables")
     items = loaded_items(spark, source_dir, store)
     k84 = statement_master_runs(spark, source_dir, store=store)
@@ -296,6 +328,7 @@ def unlinked_statements(spark: SparkSession, source_dir: str,
 
 def period_close_dates(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 1, 1),
                        end: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Close date of the accounting period containing each day of a range."""
     return rules.period_close_dates(Sources(spark, source_dir).month_end_calendar, start, end)
 
 
@@ -306,6 +339,7 @@ FEED_SINCE = dt.datetime(2026, 9, 30, 0, 0, 0)
 
 
 def item_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
+    """Item feed records changed since ``since``; the feed file is written aside."""
     store = TableStore.fresh(spark, "feeds")
     records = exports.item_delta(loaded_items(spark, source_dir, store), since)
     exports.write_feed(records, exports.ITEM_FEED, store.root, exports.feed_file_name("AR_DELTA", RUN_DAY))
@@ -313,6 +347,7 @@ def item_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime =
 
 
 def settlement_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
+    """Settlement feed records added since ``since``; the feed file is written aside."""
     store = TableStore.fresh(spark, "feeds")
     records = exports.settlement_delta(loaded_settlements(spark, source_dir, store), since)
     exports.write_feed(records, exports.SETTLEMENT_FEED, store.root,
@@ -321,6 +356,7 @@ def settlement_delta_export(spark: SparkSession, source_dir: str, since: dt.date
 
 
 def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlay file records of the second source's clients and accounts."""
     s = Sources(spark, source_dir)
     rows = cust.overlay_clients(s.gql_client, s.gql_revenue).unionByName(
         cust.overlay_accounts(s.gql_account, s.gql_client)
@@ -335,6 +371,7 @@ def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # Snapshots
 
 def snapshot_masters(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
+    """The day's snapshot of the item master (settlements are snapshotted too)."""
     store = TableStore.fresh(spark, "receivables")
     items = loaded_items(spark, source_dir, store)
     history = daily.SnapshotHistory(store)
@@ -359,6 +396,7 @@ def restore_from_snapshot(spark: SparkSession, source_dir: str, day: dt.date = M
 
 
 def retain_snapshots(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY, days: int = 31) -> DataFrame:
+    """Item snapshot history after dropping days older than the retention period."""
     store = TableStore.fresh(spark, "receivables")
     history = daily.SnapshotHistory(store)
     early = rebuilt_masters(spark, source_dir, TableStore.fresh(spark, "receivables"),
@@ -377,12 +415,14 @@ def retain_snapshots(spark: SparkSession, source_dir: str, today: dt.date = RUN_
 # Payment behaviour
 
 def payment_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th-percentile days to clear, per company and clearing month."""
     s = Sources(spark, source_dir)
     closed = rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, dt.date(2025, 1, 1), -1, RUN_DAY)
     return analytics.payment_delay_quantiles(closed)
 
 
 def distinct_payers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct paying customers per company and payment month."""
     s = Sources(spark, source_dir)
     paid = rcv.settlements(s.ledger_payline, s.ledger_line, s.ledger_head, dt.date(2025, 1, 1), -1, RUN_DAY)
     return analytics.distinct_payers_by_month(paid)
@@ -403,6 +443,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY
 # Streams and reconciliation
 
 def statements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement records loaded by the statement stream over all present lines."""
     from arflow.streaming.statements import statements_stream as run_stream
 
     store = TableStore.fresh(spark, "statement-stream")
@@ -410,6 +451,7 @@ def statements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def settlements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlement master maintained by the pay-record stream over all present records."""
     from arflow.streaming.settlements import settlements_stream as run_stream
 
     s = Sources(spark, source_dir)
@@ -419,6 +461,7 @@ def settlements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def open_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running open and paid totals per company and customer from the line stream."""
     from arflow.streaming.balances import open_balance_stream as run_stream
 
     s = Sources(spark, source_dir)
@@ -428,6 +471,7 @@ def open_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def settlement_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlement master keys whose amount the ledger now states differently."""
     store = TableStore.fresh(spark, "receivables")
     master = loaded_settlements(spark, source_dir, store)
     ledger = settlements_stream(spark, source_dir)
