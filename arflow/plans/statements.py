@@ -49,9 +49,11 @@ def _files_for_dates(lines: DataFrame, dates: DataFrame, floor: dt.datetime | No
                      max_days: int) -> DataFrame:
     """Files whose name is expected for one of ``dates``, a spine of at most ``max_days`` days."""
     expected = dates.select("acctdate", expected_name(F.col("acctdate")).alias("file_name"))
-    files = statement_files(lines)
     if floor is not None:
-        files = files.filter(F.col("file_modified") >= F.lit(floor))
+        # The modification time is a property of the file, so the staleness test can run on the
+        # lines, where it is pushed down to the scan, before files are listed.
+        lines = lines.filter(F.col("file_modified") >= F.lit(floor))
+    files = statement_files(lines)
     return files.join(bounded_broadcast(expected, known_rows=max_days), "file_name").select(
         "file_path", "acctdate"
     )
