@@ -49,13 +49,21 @@ def terms_decode(elements: DataFrame) -> DataFrame:
     )
 
 
-def _first_address(addresses: DataFrame, role: str) -> DataFrame:
-    rows = addresses.filter(F.col("catagory") == role)
-    ordered = merge.first_per_key(
-        rows, ["cmpcode", "elmcode", "elmlevel"],
-        [F.asc_nulls_last(c) for c in ("add1", "add2", "add3", "add5", "add6", "country", "postcode", "lang")],
+ADDRESS_FIELDS = ("add1", "add2", "add3", "add5", "add6", "country", "postcode", "lang")
+
+
+def _smallest(role: str) -> Column:
+    """The role's address row with the smallest fields, in order, NULL sorting last."""
+    key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in ADDRESS_FIELDS])
+    return F.min(F.when(F.col("catagory") == role, key))
+
+
+def element_addresses(addresses: DataFrame) -> DataFrame:
+    """Billing and sales-rep address of every element version, one aggregation for both roles."""
+    roles = addresses.filter(F.col("catagory").isin("BILL TO", "SALES REP"))
+    return roles.groupBy("cmpcode", F.col("elmcode").alias("code"), "elmlevel").agg(
+        _smallest("BILL TO").alias("bill"), _smallest("SALES REP").alias("rep")
     )
-    return ordered
 
 
 def ledger_customers(elements: DataFrame, groups: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -75,25 +83,15 @@ def ledger_customers(elements: DataFrame, groups: DataFrame, addresses: DataFram
         candidates, ["custid"],
         [F.desc_nulls_first("moddate"), F.asc("cmpcode"), F.asc("code"), F.asc("grpcode")],
     )
-    bill = _first_address(addresses, "BILL TO").select(
-        "cmpcode", F.col("elmcode").alias("code"), "elmlevel",
-        F.col("add1").alias("b_add1"), F.col("add2").alias("b_add2"), F.col("add3").alias("b_add3"),
-        F.col("add5").alias("b_city"), F.col("add6").alias("b_state"), F.col("country").alias("b_country"),
-        F.col("postcode").alias("b_postcode"), F.col("lang").alias("b_lang"),
-    )
-    rep = _first_address(addresses, "SALES REP").select(
-        "cmpcode", F.col("elmcode").alias("code"), "elmlevel",
-        F.col("add1").alias("r_add1"), F.col("add2").alias("r_add2"), F.col("add3").alias("r_add3"),
-    )
-    keyed = chosen.join(bill, ["cmpcode", "code", "elmlevel"], "left").join(
-        rep, ["cmpcode", "code", "elmlevel"], "left"
-    )
+    keyed = chosen.join(element_addresses(addresses), ["cmpcode", "code", "elmlevel"], "left")
+    bill = {c: F.col(f"bill.{c}.v") for c in ADDRESS_FIELDS}
+    rep = {c: F.col(f"rep.{c}.v") for c in ADDRESS_FIELDS}
     parent = codes.parent_id("code")
     out = keyed.select(
         "custid", "name",
-        F.col("b_add1").alias("add1"), F.col("b_add2").alias("add2"), F.col("b_add3").alias("add3"),
-        F.col("b_city").alias("city"), F.col("b_state").alias("stateprov"),
-        F.col("b_country").alias("country"), F.col("b_postcode").alias("postcode"),
+        bill["add1"].alias("add1"), bill["add2"].alias("add2"), bill["add3"].alias("add3"),
+        bill["add5"].alias("city"), bill["add6"].alias("stateprov"),
+        bill["country"].alias("country"), bill["postcode"].alias("postcode"),
         F.col("dateaccopened").alias("createdate"),
         codes.terms_code("terms", "crref").try_cast("tinyint").alias("terms"),
         F.when(parent.isNull(), F.col("crlim")).alias("creditlim"),
@@ -106,10 +104,10 @@ def ledger_customers(elements: DataFrame, groups: DataFrame, addresses: DataFram
         codes.bond_type("crref").alias("bondtype"),
         F.col("statmemo").alias("prevco"),
         "sic",
-        F.col("b_lang").alias("cst"),
-        F.col("r_add1").alias("csm"),
-        F.col("r_add3").alias("msd"),
-        F.col("r_add2").alias("sc"),
+        bill["lang"].alias("cst"),
+        rep["add1"].alias("csm"),
+        rep["add3"].alias("msd"),
+        rep["add2"].alias("sc"),
         F.col("cragency").alias("waivertype"),
         F.col("grpcode").alias("invcurr"),
         F.col("paymentindex").alias("creditcode"),

@@ -37,14 +37,28 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_views(folder: str):
     con = duckdb.connect()
     for name in SOURCE_SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)
+
+
 def _norm(value):
     if isinstance(value, decimal.Decimal):
         return value.quantize(decimal.Decimal("0.01"))
