@@ -229,11 +229,17 @@ def overlay_rows(clients: DataFrame, accounts: DataFrame, revenue: DataFrame) ->
 def overlay(base: DataFrame, other: DataFrame) -> DataFrame:
     """Replace matching base rows whole by the other source's; keep base-only rows; drop the rest.
 
-    A missing terms code finally becomes -1.
+    One left join from the base decides per customer which source supplies the whole row. A
+    missing terms code finally becomes -1.
     """
-    replaced = other.join(base.select("custid"), "custid", "left_semi")
-    kept = base.join(other.select("custid"), "custid", "left_anti")
-    merged = replaced.select(*CUSTOMER_COLUMNS).unionByName(kept.select(*CUSTOMER_COLUMNS))
+    o = other.select(*CUSTOMER_COLUMNS).withColumn("_from_other", F.lit(True)).alias("o")
+    b = base.select(*CUSTOMER_COLUMNS).alias("b")
+    joined = b.join(o, "custid", "left")
+    matched = F.col("_from_other").isNotNull()
+    merged = joined.select(
+        "custid",
+        *[F.when(matched, F.col(f"o.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in CUSTOMER_ATTRIBUTES],
+    )
     return merged.withColumn(
         "terms", F.coalesce(F.col("terms"), F.lit(config.TERMS_NONE).cast("tinyint"))
     )

@@ -140,3 +140,12 @@ def test_single_pass_rebuild_equals_union(spark, sf_dir):
     two = rcv.open_items(s.ledger_line, s.ledger_head, s.ledger_group, today).unionByName(
         rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, start, -1, today))
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, two.collect()), key=str)
+
+
+def test_overlay_replaces_whole_rows(spark):
+    base = _customer(spark, [("100001", 30), ("100002", 15), ("100003", None)]).drop("lastaract", "lastmod") \
+        .withColumn("name", F.lit("ledger name"))
+    other = _customer(spark, [("100001", None), ("999999", 45)]).drop("lastaract", "lastmod") \
+        .withColumn("name", F.lit("source name"))
+    got = {r.custid: (r.name, r.terms) for r in cust.overlay(base, other).collect()}
+    assert got == {"100001": ("source name", -1), "100002": ("ledger name", 15), "100003": ("ledger name", -1)}
