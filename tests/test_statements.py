@@ -107,3 +107,28 @@ def test_link_key_drops_leading_zeros(spark):
                                    STATEMENT_MASTER_SCHEMA)
     linked = {r.custid: r.k84acctdate for r in stm.link_statements(items, master, MOD).collect()}
     assert linked == {"1": dt.date(2026, 9, 1), "2": None}
+
+
+def test_loading_from_text_files_equals_loading_from_the_table(spark, sf_dir):
+    import pyarrow.parquet as pq
+
+    from arflow.sources.tables import Sources
+
+    table = pq.read_table(os.path.join(sf_dir, "k84_line.parquet")).to_pandas()
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    for path, group in table.groupby("file_path"):
+        folder = os.path.join(inbox, path.strip("/").rsplit("/", 1)[0].replace("/", "_"))
+        os.makedirs(folder, exist_ok=True)
+        target = os.path.join(folder, path.rsplit("/", 1)[-1])
+        with open(target, "w", newline="") as fh:
+            fh.write("\n".join(group.sort_values("line_no")["line"]) + "\n")
+        stamp = group["file_modified"].iloc[0].timestamp()
+        os.utime(target, (stamp, stamp))
+    from_files = read_statement_files(spark, inbox + "/*", glob="lik84*.txt")
+    empty = spark.createDataFrame([], STATEMENT_MASTER_SCHEMA)
+    day, now = dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 5)
+    got = stm.load_statements(empty, from_files, day, now)
+    want = stm.load_statements(empty, Sources(spark, sf_dir).k84_line, day, now)
+    key = ("secid", "xactid", "rptdate", "acctdate")
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(tuple(r) for r in want.select(*key).collect())
+    assert got.count() > 0
