@@ -476,3 +476,13 @@ def settlement_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     master = loaded_settlements(spark, source_dir, store)
     ledger = settlements_stream(spark, source_dir)
     return analytics.settlement_drift(master, ledger)
+
+
+def statement_reconciliation(spark: SparkSession, source_dir: str,
+                             now: dt.datetime = dt.datetime(2026, 10, 1, 6, 30, 0)) -> DataFrame:
+    """Per accounting day, statement records loaded against the items linked to them."""
+    store = TableStore.fresh(spark, "receivables")
+    items = loaded_items(spark, source_dir, store)
+    k84 = statement_master_runs(spark, source_dir, store=store)
+    linked = store.write("item_master", stm.link_statements(items, k84, now))
+    return analytics.statement_reconciliation(k84, linked)
