@@ -18,22 +18,25 @@ def ancestors(edges: DataFrame, depth: int, id_col: str = "custid", parent_col:
               prefix: str = "h") -> DataFrame:
     """Columns h1..h<depth>: the parent, its parent and so on, NULL after the first missing link.
 
-    The edge list is materialised once, so the self-joins do not each recompute its lineage.
+    The edge list is materialised once, so the self-joins do not each recompute its lineage, and
+    chains that already ended skip the next join (their NULL keys would all meet in one task).
     """
     edges = cut_lineage(edges.select(id_col, parent_col))
     links = edges.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_up"))
     out = edges.select(id_col, F.col(parent_col).alias(f"{prefix}1"))
     for level in range(2, depth + 1):
-        prev = f"{prefix}{level - 1}"
-        step = links.withColumnRenamed("_node", prev).withColumnRenamed("_up", f"{prefix}{level}")
-        out = out.join(step, prev, "left")
+        prev, cur = f"{prefix}{level - 1}", f"{prefix}{level}"
+        step = links.withColumnRenamed("_node", prev).withColumnRenamed("_up", cur)
+        ended = out.filter(F.col(prev).isNull()).withColumn(cur, F.lit(None).cast("string"))
+        out = out.filter(F.col(prev).isNotNull()).join(step, prev, "left").unionByName(ended)
     return out.select(id_col, *[f"{prefix}{i}" for i in range(1, depth + 1)])
 
 
 def _initial_state(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     nodes = edges.select(F.col(id_col).alias("node"), F.col(parent_col).alias("up"))
     known = nodes.select(F.col("node").alias("up"), F.lit(True).alias("_known"))
-    nodes = nodes.join(known, "up", "left")
+    roots = nodes.filter(F.col("up").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    nodes = nodes.filter(F.col("up").isNotNull()).join(known, "up", "left").unionByName(roots)
     end = F.col("up").isNull() | F.col("_known").isNull()
     return nodes.select(
         "node",
