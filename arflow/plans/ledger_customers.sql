@@ -23,7 +23,8 @@ addr AS (
                                           add5 NULLS LAST, add6 NULLS LAST, country NULLS LAST,
                                           postcode NULLS LAST, lang NULLS LAST) AS rn
     FROM ledger_address WHERE catagory IN ('BILL TO', 'SALES REP')
-)
+),
+lc AS (
 SELECT b.custid, b.name, bill.add1, bill.add2, bill.add3, bill.add5 AS city, bill.add6 AS stateprov,
        bill.country, bill.postcode, b.dateaccopened AS createdate,
        TRY_CAST(CASE WHEN b.terms LIKE 'D%' THEN
@@ -45,3 +46,10 @@ LEFT JOIN addr bill ON bill.cmpcode = b.cmpcode AND bill.elmcode = b.code AND bi
                    AND bill.catagory = 'BILL TO' AND bill.rn = 1
 LEFT JOIN addr rep ON rep.cmpcode = b.cmpcode AND rep.elmcode = b.code AND rep.elmlevel = b.elmlevel
                   AND rep.catagory = 'SALES REP' AND rep.rn = 1
+)
+SELECT custid, name, add1, add2, add3, city, stateprov, country, postcode, createdate, terms, creditlim,
+       CAST(NULL AS DECIMAL(20, 2)) AS ttmrev, CAST(NULL AS VARCHAR) AS sfid, corpcode, crlimdate, acctstat,
+       accttype, bondtype, prevco, sic, cst, csm, msd, sc, waivertype, invcurr, creditcode,
+       CAST(NULL AS VARCHAR) AS language, parent, CAST(NULL AS TINYINT) AS remitto,
+       CAST(NULL AS VARCHAR) AS remarks1, CAST(NULL AS VARCHAR) AS remarks2
+FROM lc

@@ -1,4 +1,5 @@
 -- Customer rows of second-source accounts: id is client number plus account, parent the client.
+WITH rows AS (
 SELECT a.client_number || a.client_account AS custid, trim(a.client_name) AS name,
        trim(a.address_1) AS add1, trim(a.address_2) AS add2, trim(a.address_3) AS add3,
        trim(a.city) AS city, trim(a.province) AS stateprov, trim(a.country) AS country,
@@ -13,3 +14,38 @@ SELECT a.client_number || a.client_account AS custid, trim(a.client_name) AS nam
        trim(c.credit_code) AS creditcode, trim(c.lang_cd) AS language, trim(a.client_number) AS parent,
        TRY_CAST(TRY_CAST(trim(a.remitto_add) AS INTEGER) AS TINYINT) AS remitto
 FROM gql_account a JOIN gql_client c ON c.client_number = a.client_number
+)
+SELECT custid,
+       name,
+       add1,
+       add2,
+       add3,
+       city,
+       stateprov,
+       country,
+       postcode,
+       createdate,
+       terms,
+       CAST(NULL AS DECIMAL(20, 2)) AS creditlim,
+       CAST(NULL AS DECIMAL(20, 2)) AS ttmrev,
+       sfid,
+       corpcode,
+       CAST(NULL AS DATE) AS crlimdate,
+       acctstat,
+       accttype,
+       bondtype,
+       prevco,
+       sic,
+       cst,
+       csm,
+       msd,
+       sc,
+       waivertype,
+       invcurr,
+       creditcode,
+       language,
+       parent,
+       remitto,
+       CAST(NULL AS VARCHAR) AS remarks1,
+       CAST(NULL AS VARCHAR) AS remarks2
+FROM rows

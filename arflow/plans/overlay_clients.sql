@@ -1,4 +1,5 @@
 -- Customer rows of second-source clients joined to their trailing-12-month revenue.
+WITH rows AS (
 SELECT trim(c.client_number) AS custid, trim(c.client_name) AS name,
        trim(c.client_address_line_1) AS add1, trim(c.client_address_line_2) AS add2,
        trim(c.client_address_line_3) AS add3, trim(c.client_city) AS city,
@@ -16,3 +17,38 @@ SELECT trim(c.client_number) AS custid, trim(c.client_name) AS name,
        trim(c.credit_code) AS creditcode, trim(c.lang_cd) AS language, trim(c.parent_code) AS parent,
        trim(c.remarks_1) AS remarks1, trim(c.remarks_2) AS remarks2
 FROM gql_client c JOIN gql_revenue r ON r.client_number = c.client_number
+)
+SELECT custid,
+       name,
+       add1,
+       add2,
+       add3,
+       city,
+       stateprov,
+       country,
+       postcode,
+       createdate,
+       terms,
+       creditlim,
+       ttmrev,
+       sfid,
+       corpcode,
+       crlimdate,
+       CAST(NULL AS VARCHAR) AS acctstat,
+       CAST(NULL AS VARCHAR) AS accttype,
+       CAST(NULL AS VARCHAR) AS bondtype,
+       prevco,
+       sic,
+       cst,
+       csm,
+       msd,
+       sc,
+       waivertype,
+       invcurr,
+       creditcode,
+       language,
+       parent,
+       CAST(NULL AS TINYINT) AS remitto,
+       remarks1,
+       remarks2
+FROM rows

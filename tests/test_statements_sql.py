@@ -7,25 +7,7 @@ import pytest
 from arflow.plans import runs, statement_names, statement_sql
 from conftest import assert_same_rows
 
-OVERLAY_ACCOUNT_COLUMNS = [
-    "custid", "name", "add1", "add2", "add3", "city", "stateprov", "country", "postcode", "createdate",
-    "terms", "sfid", "corpcode", "acctstat", "accttype", "bondtype", "prevco", "sic", "cst", "csm", "msd",
-    "sc", "waivertype", "invcurr", "creditcode", "language", "parent", "remitto",
-]
-
-COLUMNS = {
-    "overlay_accounts": OVERLAY_ACCOUNT_COLUMNS,
-    "overlay_clients": [
-        "custid", "name", "add1", "add2", "add3", "city", "stateprov", "country", "postcode", "createdate",
-        "terms", "creditlim", "ttmrev", "sfid", "corpcode", "crlimdate", "prevco", "sic", "cst", "csm",
-        "msd", "sc", "waivertype", "invcurr", "creditcode", "language", "parent", "remarks1", "remarks2",
-    ],
-    "ledger_customers": [
-        "custid", "name", "add1", "add2", "add3", "city", "stateprov", "country", "postcode", "createdate",
-        "terms", "creditlim", "corpcode", "crlimdate", "acctstat", "accttype", "bondtype", "prevco", "sic",
-        "cst", "csm", "msd", "sc", "waivertype", "invcurr", "creditcode", "parent",
-    ],
-}
+COLUMNS: dict[str, list[str]] = {}
 
 
 @pytest.mark.parametrize("name", statement_names())
