@@ -18,6 +18,17 @@ def _now(now: dt.datetime | Column) -> Column:
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
 
 
+def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Join condition on business keys where NULL equals NULL (a key part may be missing)."""
+    return [left[k].eqNullSafe(right[k]) for k in keys]
+
+
+def filter_by_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], keep: bool) -> DataFrame:
+    """Rows of ``df`` whose key is (``keep``) or is not in ``keys_df``, NULL key parts included."""
+    k = keys_df.select(*keys)
+    return df.join(k, key_match(df, k, keys), "left_semi" if keep else "left_anti")
+
+
 def stamp(df: DataFrame, now: dt.datetime | Column, column: str = "lastmod") -> DataFrame:
     """Set the audit timestamp column."""
     return df.withColumn(column, _now(now))
@@ -39,7 +50,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], now: dt.da
     columns = target.columns
     incoming = source if stamp_col is None else stamp(source, now, stamp_col)
     if update_cols is None:
-        kept = target.join(source.select(*keys), list(keys), "left_anti")
+        kept = filter_by_keys(target, source, keys, keep=False)
         return kept.unionByName(incoming.select(*columns))
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = incoming.withColumn("_in_source", F.lit(True)).alias("s")
@@ -63,7 +74,7 @@ def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str], now: d
     """Insert-only merge: keys already in ``target`` never change; the first source row per key wins."""
     columns = target.columns
     candidates = first_per_key(source, keys, list(order) or list(keys)) if order else source
-    fresh = candidates.join(target.select(*keys), list(keys), "left_anti")
+    fresh = filter_by_keys(candidates, target, keys, keep=False)
     if stamp_col is not None:
         fresh = stamp(fresh, now, stamp_col)
     return target.unionByName(fresh.select(*columns))
