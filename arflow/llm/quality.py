@@ -126,5 +126,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that every rule keeps, with their own columns."""
-    return judge(docs, rules, text).where("kept").select("doc.*")
+    """The rows of ``docs`` that every rule keeps, with their own columns.
+
+    An explode drops the others: the optimizer would move a filter below the measures and work them out anew
+    for every word.
+    """
+    kept = F.when(F.col("kept"), F.array("doc"))
+    return judge(docs, rules, text).select(F.explode(kept).alias("doc")).select("doc.*")

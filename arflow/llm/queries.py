@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arflow.llm import language, mixing, quality, tokens, toxicity
+from arflow.llm import contamination, language, mixing, quality, repeats, simhash, tokens, toxicity
 from arflow.session import checkpoint_root
 
 
@@ -39,6 +39,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and whether that makes it contaminated."""
+    found = contamination.find_quotes(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        F.expr("n_hit > 0 AND 20 * n_hit >= n_words").alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold, as a checksum."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), summary=lambda kept: F.sha2(kept, 256))
+    return found.withColumnRenamed("kept", "kept_sha256")
+
+
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as a token file and read back where each one lies."""
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
