@@ -68,7 +68,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     words are runs without ASCII white space. A repeated line has a word and equals an earlier line; repeated
     words lie in a 3-word window that the text holds twice or more.
     """
-    lines = F.expr("filter(split(body, '\\n'), x -> x rlike '[^ \\t\\n\\x0B\\f\\r]')")
+    lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
                     F.coalesce(docs[text].cast("string"), F.lit("")).alias("body"))
