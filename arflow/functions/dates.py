@@ -15,6 +15,11 @@ def as_datetime(value: dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime(value.year, value.month, value.day)
 
 
+def timestamp(value: dt.date | dt.datetime) -> Column:
+    """A zone-less timestamp literal; ``F.lit`` would read the value in the Python process's own time zone."""
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def window_bounds(start: dt.date | dt.datetime, days: int,
                   today: dt.date | dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     """Half-open bounds of a change window.
@@ -37,7 +42,7 @@ def in_window(ts: Column | str, start: dt.date | dt.datetime, days: int,
     """Range predicate on literals, so it is pushed down to the scan."""
     lo, hi = window_bounds(start, days, today)
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (c >= F.lit(lo)) & (c < F.lit(hi))
+    return (c >= timestamp(lo)) & (c < timestamp(hi))
 
 
 def yyyymmdd_to_date(value: Column | str) -> Column:

@@ -13,9 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arflow.functions.dates import timestamp
+
 
 def _now(now: dt.datetime | Column) -> Column:
-    return now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    return now if isinstance(now, Column) else timestamp(now)
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -172,5 +174,5 @@ def validate(df: DataFrame, keys: Sequence[str], not_null: Sequence[str],
 
 def retain(df: DataFrame, column: str, cutoff: dt.datetime | dt.date | Column) -> DataFrame:
     """Keep rows whose ``column`` is NULL or not before ``cutoff``."""
-    bound = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
+    bound = cutoff if isinstance(cutoff, Column) else timestamp(cutoff)
     return df.filter(F.coalesce(F.col(column) >= bound, F.lit(True)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arflow import config
 from arflow.functions import codes
-from arflow.functions.dates import yyyymmdd_to_date
+from arflow.functions.dates import timestamp, yyyymmdd_to_date
 from arflow.operators import graph, merge
 from arflow.session import cut_lineage
 from arflow.schemas import (
@@ -315,8 +315,8 @@ def load_customer_master(master: DataFrame, snapshot: DataFrame, now: dt.datetim
         out.append(F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"m.{c}")).alias(c))
     out.append(F.col("m.lastaract").alias("lastaract"))
     lastmod = (
-        F.when(~in_m, F.lit(now))
-        .when(in_s & changed, F.lit(now))
+        F.when(~in_m, timestamp(now))
+        .when(in_s & changed, timestamp(now))
         .otherwise(F.col("m.lastmod"))
     )
     out.append(lastmod.cast("timestamp_ntz").alias("lastmod"))
@@ -356,7 +356,7 @@ def cycle_members(customers: DataFrame) -> DataFrame:
 def customer_activity(customers: DataFrame, items: DataFrame, since: dt.datetime) -> DataFrame:
     """Last receivable activity: the latest item lastmod after ``since``; lastmod untouched."""
     latest = (
-        items.filter(F.col("lastmod") > F.lit(since))
+        items.filter(F.col("lastmod") > timestamp(since))
         .groupBy("custid")
         .agg(F.max("lastmod").alias("_latest"))
     )
@@ -367,11 +367,11 @@ def customer_activity(customers: DataFrame, items: DataFrame, since: dt.datetime
 def reactivate(customers: DataFrame, now: dt.datetime,
                marker: dt.datetime = config.DORMANT_MARKER) -> DataFrame:
     """Wake dormant customers with later activity, in one projection over the old values."""
-    wake = (F.col("lastmod") == F.lit(marker)) & (F.col("lastaract") > F.lit(marker))
+    wake = (F.col("lastmod") == timestamp(marker)) & (F.col("lastaract") > timestamp(marker))
     wake = F.coalesce(wake, F.lit(False))
     return customers.withColumns({
         "lastaract": F.when(wake, F.col("lastmod")).otherwise(F.col("lastaract")),
-        "lastmod": F.when(wake, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("lastmod")),
+        "lastmod": F.when(wake, timestamp(now)).otherwise(F.col("lastmod")),
     })
 
 

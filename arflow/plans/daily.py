@@ -21,7 +21,7 @@ from arflow.schemas import (
     WATERMARK_SCHEMA,
 )
 from arflow.sources.store import TableStore
-from arflow.sources.text import read_delimited, write_delimited
+from arflow.sources.text import DelimitedLayout, read_delimited, write_delimited
 
 MASTER_SCHEMAS: dict[str, T.StructType] = {
     "item_master": ITEM_MASTER_SCHEMA,
@@ -146,6 +146,13 @@ def initial_watermarks(spark: SparkSession, start: dt.datetime) -> DataFrame:
     return spark.createDataFrame([(feed, start) for feed in config.FEEDS], WATERMARK_SCHEMA)
 
 
+FEEDS: dict[str, tuple[Callable[[DataFrame, dt.datetime], DataFrame], DelimitedLayout]] = {
+    "items": (exports.item_delta, exports.ITEM_FEED),
+    "settlements": (exports.settlement_delta, exports.SETTLEMENT_FEED),
+    "customers": (exports.customer_delta, exports.CUSTOMER_FEED),
+}
+
+
 def run_feeds(state: DataFrame, sources: dict[str, DataFrame], now: dt.datetime, folder: str,
               store: TableStore) -> DataFrame:
     """Export each feed's rows changed since its watermark; advance a watermark after its write.
@@ -153,29 +160,29 @@ def run_feeds(state: DataFrame, sources: dict[str, DataFrame], now: dt.datetime,
     Every delivery also carries an empty customer-overlay file (header only).
 
     ``state`` is a few rows (one per feed), so its values are read on the driver to drive the
-    writes. A feed whose write fails keeps its previous high-water mark.
+    writes. A feed whose write fails keeps its previous high-water mark; the other feeds are still
+    delivered and the marks saved before the failure is raised.
     """
     marks = {r["feed"]: r["high_water"] for r in state.collect()}
-    formatters: dict[str, tuple[Callable[[DataFrame, dt.datetime], DataFrame], object]] = {
-        "items": (exports.item_delta, exports.ITEM_FEED),
-        "settlements": (exports.settlement_delta, exports.SETTLEMENT_FEED),
-        "customers": (exports.customer_delta, exports.CUSTOMER_FEED),
-    }
-    advanced = dict(marks)
-    for feed, (fmt, layout) in formatters.items():
+    advanced, failures = dict(marks), []
+    for feed, (fmt, layout) in FEEDS.items():
         if feed not in marks or feed not in sources:
             continue
         records = fmt(sources[feed], marks[feed])
         name = f"{now.strftime('%Y-%m-%d_%H%M%S')}_{feed.upper()}.TXT"
         try:
             exports.write_feed(records, layout, folder, name)
-        except Exception:
+        except Exception as error:
+            failures.append(error)
             continue
         advanced[feed] = now
     exports.empty_feed(state.sparkSession, exports.CUSTOMER_FEED, folder,
                        f"{now.strftime('%Y-%m-%d_%H%M%S')}_CUST_OVERLAY.TXT")
     new_state = state.sparkSession.createDataFrame(sorted(advanced.items()), WATERMARK_SCHEMA)
-    return store.write("feed_watermark", new_state)
+    saved = store.write("feed_watermark", new_state)
+    if failures:
+        raise ExceptionGroup("feeds that could not be written", failures)
+    return saved
 
 
 def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
@@ -190,12 +197,15 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     items = store.read("item_master", ITEM_MASTER_SCHEMA)
     settled = store.read("settlement_master", SETTLEMENT_MASTER_SCHEMA)
     if store.exists("item_master"):
-        items = loads.load_items(items, src.ledger_line, src.ledger_head, src.ledger_group, today, now)["items"]
+        fresh = loads.load_items(items, src.ledger_line, src.ledger_head, src.ledger_group, today, now)
+        items = fresh["items"]
     else:
-        rebuilt = loads.rebuild_receivables(src.ledger_line, src.ledger_head, src.ledger_group,
-                                            src.ledger_payline, today, now)
-        items = rebuilt["items"]
-        settled = rebuilt["settlements"]
+        fresh = loads.rebuild_receivables(src.ledger_line, src.ledger_head, src.ledger_group,
+                                          src.ledger_payline, today, now)
+        items = fresh["items"]
+        settled = fresh["settlements"]
+    if fresh["quarantine"] is not None:
+        store.write("item_quarantine", fresh["quarantine"])
     settled = loads.load_settlements(settled, src.ledger_payline, src.ledger_line, src.ledger_head, today, now)
     trimmed = loads.retain_receivables(store.write("item_master", items),
                                        store.write("settlement_master", settled), now)
@@ -208,14 +218,14 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     snapshot = store.read("customer_snapshot", cust.CUSTOMER_SNAPSHOT_SCHEMA)
     master = store.read("customer_master", CUSTOMER_MASTER_SCHEMA)
     refreshed = cust.refresh_customers(extract, snapshot, master, now, store)
-    last_run = now - dt.timedelta(days=1)
+    marks = store.read("feed_watermark", WATERMARK_SCHEMA)
+    if marks.isEmpty():
+        marks = initial_watermarks(store.spark, now - dt.timedelta(days=1))
+    last_run = marks.agg(F.min("high_water")).first()[0]  # a day without a run loses no activity
     customers = cust.reactivate(cust.customer_activity(refreshed["master"], items, last_run), now)
     customers = store.write("customer_master", customers)
     items = statements.link_statements(items, k84, now)
     items = store.write("item_master", rules.due_dates(items, customers, src.month_end_calendar, k84, now))
-    marks = store.read("feed_watermark", WATERMARK_SCHEMA)
-    if marks.isEmpty():
-        marks = initial_watermarks(store.spark, last_run)
     feeds = run_feeds(marks, {"items": items, "settlements": settled, "customers": customers},
                       now, export_folder, store)
     history = SnapshotHistory(store)

@@ -8,7 +8,8 @@ WITH heads AS (
 )
 SELECT trim(l.cmpcode) AS cmpcode, trim(l.doccode) AS doccode, CAST(trim(l.docnum) AS BIGINT) AS docnum,
        l.doclinenum, trim(l.el1) AS el1, trim(l.el5) AS el5, l.matchlevel, l.statpay,
-       l.valuedoc, l.valuehome, l.valuedual, trim(l.ref1) AS ref1, trim(l.descr) AS descr, l.moddate,
+       l.valuedoc, l.valuehome, l.valuedual, trim(l.ref1) AS ref1, trim(l.ref2) AS ref2,
+       trim(l.ref3) AS ref3, trim(l.ref4) AS ref4, trim(l.ref5) AS ref5, trim(l.ref6) AS ref6, trim(l.descr) AS descr, l.moddate,
        h.docdate, h.inpdate, h.curdoc, h.status
 FROM ledger_line l
 JOIN heads h ON h.k_cmp = trim(l.cmpcode) AND h.k_code = trim(l.doccode) AND h.k_num = trim(l.docnum)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arflow import config
+from arflow.functions.dates import timestamp
 from arflow.operators import merge
 from arflow.plans import receivables as rcv
 from arflow.plans import rules
@@ -111,7 +112,7 @@ def repair_alt_amounts(master: DataFrame, lines: DataFrame, heads: DataFrame, gr
             "orgval_alt": F.col("s.orgval_alt"),
             "openval_alt": F.col("s.openval_alt"),
             "payval_alt": F.col("s.payval_alt"),
-            "lastmod": F.lit(now).cast("timestamp_ntz"),
+            "lastmod": timestamp(now),
         },
     )
 

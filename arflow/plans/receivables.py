@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from arflow import config
 from arflow.functions import codes
-from arflow.functions.dates import as_datetime, in_window
+from arflow.functions.dates import as_datetime, in_window, timestamp
 from arflow.schemas import ITEM_COLUMNS, MONEY, SETTLEMENT_SCHEMA
 
 ITEM_GRAIN = ["cmpcode", "doccode", "docnum_t", "grain_el5"]
@@ -248,7 +248,7 @@ def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "documen
 def open_items(lines: DataFrame, heads: DataFrame, groups: DataFrame, today: dt.date) -> DataFrame:
     """Items with an open line (a zero total counts) that were posted before ``today``."""
     agg = item_aggregates(lines, heads, groups)
-    agg = agg.filter((F.col("open_lines") > 0) & (F.col("inpdate") < F.lit(as_datetime(today))))
+    agg = agg.filter((F.col("open_lines") > 0) & (F.col("inpdate") < timestamp(today)))
     return item_rows(agg, F.lit(None))
 
 
@@ -277,7 +277,7 @@ def open_and_recently_closed(lines: DataFrame, heads: DataFrame, groups: DataFra
     scanned and shuffled once: the change window becomes a per-item flag instead of a semi-join.
     """
     agg = item_aggregates(lines, heads, groups, window=in_window("moddate", start, -1, today))
-    opened = agg.filter((F.col("open_lines") > 0) & (F.col("inpdate") < F.lit(as_datetime(today))))
+    opened = agg.filter((F.col("open_lines") > 0) & (F.col("inpdate") < timestamp(today)))
     closed = agg.filter((F.col("open_lines") == 0) & F.col("changed"))
     return item_rows(opened, F.lit(None)).unionByName(item_rows(closed, F.col("last_paid"), "dual"))
 
@@ -325,7 +325,7 @@ def settlements_between(paylines: DataFrame, lines: DataFrame, heads: DataFrame,
     """Settled amounts over an inclusive range of payment days; the code column is doccode."""
     lo = as_datetime(start)
     hi = as_datetime(end) + dt.timedelta(days=1)
-    window = paylines.filter((F.col("moddate") >= F.lit(lo)) & (F.col("moddate") < F.lit(hi)))
+    window = paylines.filter((F.col("moddate") >= timestamp(lo)) & (F.col("moddate") < timestamp(hi)))
     return settlement_amounts(window, lines, heads, doccode_name="doccode")
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arflow import config
-from arflow.functions.dates import date_spine, day_of_month
-from arflow.operators.lookup import bounded_broadcast
+from arflow.functions.dates import date_spine, day_of_month, timestamp
 
 
 def period_days(calendar: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def period_close_dates(calendar: DataFrame, start: dt.date, end: dt.date) -> Dat
     spine = calendar.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
     )
-    return spine.join(bounded_broadcast(period_days(calendar)), "day", "left").select(
+    return spine.join(period_days(calendar), "day", "left").select(
         "day", F.col("year").cast("smallint"), F.col("period").cast("tinyint"), "closedate"
     )
 
@@ -71,13 +70,13 @@ def due_dates(items: DataFrame, customers: DataFrame, calendar: DataFrame, state
     to_close, direct = due_date_rule(F.col("_terms"), F.col("docdate"), F.col("k84acctdate"), min_k84)
     work = work.withColumn("_close_day", to_close).withColumn("_direct", direct)
     days = period_days(calendar).select(F.col("day").alias("_close_day"), F.col("closedate").alias("_closed"))
-    work = work.join(bounded_broadcast(days), "_close_day", "left")
+    work = work.join(days, "_close_day", "left")
     candidate = F.when(F.col("_close_day").isNotNull(), F.col("_closed")).otherwise(F.col("_direct"))
     eligible = F.col("duedate").isNull() & F.col("_is_customer").isNotNull()
     new_due = F.when(eligible, candidate)
     gets = eligible & candidate.isNotNull()
     out = work.withColumns({
         "duedate": F.when(gets, new_due).otherwise(F.col("duedate")),
-        "lastmod": F.when(gets, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("lastmod")),
+        "lastmod": F.when(gets, timestamp(now)).otherwise(F.col("lastmod")),
     })
     return out.select(*items.columns)

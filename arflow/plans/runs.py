@@ -338,21 +338,23 @@ def period_close_dates(spark: SparkSession, source_dir: str, start: dt.date = dt
 FEED_SINCE = dt.datetime(2026, 9, 30, 0, 0, 0)
 
 
+def deliver_feed(store: TableStore, feed: str, master: DataFrame, since: dt.datetime) -> DataFrame:
+    """Write one feed's rows changed since ``since``, then advance its watermark; returns the records."""
+    marks = daily.initial_watermarks(store.spark, since).filter(F.col("feed") == feed)
+    daily.run_feeds(marks, {feed: master}, LOAD_NOW, f"{store.root}/exports", store)
+    return daily.FEEDS[feed][0](master, since)
+
+
 def item_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
     """Item feed records changed since ``since``; the feed file is written aside."""
     store = TableStore.fresh(spark, "feeds")
-    records = exports.item_delta(loaded_items(spark, source_dir, store), since)
-    exports.write_feed(records, exports.ITEM_FEED, store.root, exports.feed_file_name("AR_DELTA", RUN_DAY))
-    return records
+    return deliver_feed(store, "items", loaded_items(spark, source_dir, store), since)
 
 
 def settlement_delta_export(spark: SparkSession, source_dir: str, since: dt.datetime = FEED_SINCE) -> DataFrame:
     """Settlement feed records added since ``since``; the feed file is written aside."""
     store = TableStore.fresh(spark, "feeds")
-    records = exports.settlement_delta(loaded_settlements(spark, source_dir, store), since)
-    exports.write_feed(records, exports.SETTLEMENT_FEED, store.root,
-                       exports.feed_file_name("AR_SETTLEMENTS", RUN_DAY))
-    return records
+    return deliver_feed(store, "settlements", loaded_settlements(spark, source_dir, store), since)
 
 
 def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,11 +373,12 @@ def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # Snapshots
 
 def snapshot_masters(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
-    """The day's snapshot of the item master (settlements are snapshotted too)."""
+    """The day's snapshot of the item master; every other master in the store is copied too."""
     store = TableStore.fresh(spark, "receivables")
-    items = loaded_items(spark, source_dir, store)
+    loaded_items(spark, source_dir, store)
+    loaded_settlements(spark, source_dir, store)
     history = daily.SnapshotHistory(store)
-    history.take({"item_master": items, "settlement_master": store.read("settlement_master")}, day)
+    history.take({name: store.read(name) for name in store.tables() if name.endswith("_master")}, day)
     return history.read("item_master").filter(F.col("snapshot_date") == F.lit(day))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 STAGED_COLUMNS = [
     "cmpcode", "doccode", "docnum", "doclinenum", "el1", "el5", "matchlevel", "statpay",
-    "valuedoc", "valuehome", "valuedual", "ref1", "descr", "moddate",
+    "valuedoc", "valuehome", "valuedual", "ref1", "ref2", "ref3", "ref4", "ref5", "ref6", "descr", "moddate",
     "docdate", "inpdate", "curdoc", "status",
 ]
 HEADER_KEY = ["_k_cmp", "_k_code", "_k_num"]

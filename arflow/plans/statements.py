@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from arflow import config
 from arflow.functions.codes import digits_to_int
-from arflow.functions.dates import add_months_ts, as_datetime, yyyymmdd_to_timestamp
+from arflow.functions.dates import add_months_ts, as_datetime, timestamp, yyyymmdd_to_timestamp
 from arflow.operators import merge
-from arflow.operators.lookup import bounded_broadcast
 from arflow.schemas import STATEMENT_KEY, STATEMENT_MASTER_COLUMNS
 
 HEADER_FIELDS = {"rptdate": (69, 8), "acctdate": (77, 8), "secid": (85, 5)}
@@ -45,18 +44,15 @@ def statement_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _files_for_dates(lines: DataFrame, dates: DataFrame, floor: dt.datetime | None,
-                     max_days: int) -> DataFrame:
-    """Files whose name is expected for one of ``dates``, a spine of at most ``max_days`` days."""
+def _files_for_dates(lines: DataFrame, dates: DataFrame, floor: dt.datetime | None) -> DataFrame:
+    """Files whose name is expected for one of ``dates``."""
     expected = dates.select("acctdate", expected_name(F.col("acctdate")).alias("file_name"))
     if floor is not None:
         # The modification time is a property of the file, so the staleness test can run on the
         # lines, where it is pushed down to the scan, before files are listed.
-        lines = lines.filter(F.col("file_modified") >= F.lit(floor))
+        lines = lines.filter(F.col("file_modified") >= timestamp(floor))
     files = statement_files(lines)
-    return files.join(bounded_broadcast(expected, known_rows=max_days), "file_name").select(
-        "file_path", "acctdate"
-    )
+    return files.join(expected, "file_name").select("file_path", "acctdate")
 
 
 def pending_statements(master: DataFrame, lines: DataFrame, today: dt.date,
@@ -79,7 +75,7 @@ def pending_statements(master: DataFrame, lines: DataFrame, today: dt.date,
         F.explode(F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>")))
         .alias("acctdate")
     )
-    return _files_for_dates(lines, spine, floor, (as_datetime(today) - floor).days + 1)
+    return _files_for_dates(lines, spine, floor)
 
 
 def statements_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -87,7 +83,7 @@ def statements_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFr
     spine = lines.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("acctdate")
     )
-    return _files_for_dates(lines, spine, None, (end - start).days + 1)
+    return _files_for_dates(lines, spine, None)
 
 
 def parse_statements(lines: DataFrame) -> DataFrame:
@@ -177,7 +173,7 @@ def link_statements(items: DataFrame, master: DataFrame, now: dt.datetime) -> Da
     waiting = F.col("k84acctdate").isNull() & F.col("xactref").isNotNull()
     linked = merge.update_matched(
         items.filter(waiting), keys, [F.col("t.xactref") == F.col("s.key")],
-        {"k84acctdate": F.col("s.k84date"), "lastmod": F.lit(now).cast("timestamp_ntz")},
+        {"k84acctdate": F.col("s.k84date"), "lastmod": timestamp(now)},
         guard=F.col("s.k84date").isNotNull(),
     )
     return linked.unionByName(items.filter(~waiting))

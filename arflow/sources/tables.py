@@ -90,8 +90,3 @@ def read_table(spark: SparkSession, source: str, table: str | None = None, query
         return conform(df, schema) if schema is not None else df
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(source)
-
-
-def cap(df: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of an extract; 0 means no cap."""
-    return df if max_rows <= 0 else df.limit(max_rows)
