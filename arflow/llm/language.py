@@ -64,15 +64,16 @@ class LanguageModel:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = 5000,
           max_words: int = 50_000, max_ngrams: int = 20_000, lengths: tuple[int, ...] = (1, 2, 3, 4)) -> LanguageModel:
-    """Fit a model on about ``max_texts`` of the labelled texts, chosen by a hash of their text.
+    """Fit a model on about ``max_texts`` different labelled texts at most, chosen by a hash of their text.
 
+    Copies of a text count once, so that one which fills a third of the corpus can't fill the sample.
     It keeps the ``max_words`` most frequent words and as many n-grams of each length as ``max_ngrams`` says, so
     its size doesn't depend on the corpus. Rows without text or language are left out; no rows give a model
     that answers ``und``.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).dropna()
     share = min(1.0, max_texts / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = cut_lineage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct())
     texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(texts))
     if not languages:

@@ -83,7 +83,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", prior:
           least_excess: float = 5.0) -> ToxicityModel:
     """Fit ``models`` classifiers on about ``max_positive`` toxic texts (``toxic`` = 1) and other rows as unlabelled.
 
-    Rows are chosen by a hash of their text, and every row, toxic ones included, may serve as unlabelled text.
+    Rows are chosen by a hash of their text, copies of a text counting once, and every row, toxic ones included,
+    may serve as unlabelled text.
     Without ``prior``, the share of toxic rows among those with a label is used. The features are the marks that
     toxic texts hold more often than unlabelled ones by at least ``least_excess`` standard errors. Without a toxic
     example every text gets a score near 0.
@@ -97,7 +98,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", prior:
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(models)).cast("int").alias("part")
     picked = (rows.where((F.col("toxic") == 1) & (draw < max_positive / positives))
               .select(F.lit(True).alias("positive"), part, "text")
-              .unionAll(rows.where(draw >= 1 - max_unlabelled / total).select(F.lit(False).alias("positive"), part, "text")))
+              .unionAll(rows.where(draw >= 1 - max_unlabelled / total).select(F.lit(False).alias("positive"), part, "text"))
+              .distinct())
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,7 +123,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", prior:
         positive = [t for t, p in zip(texts, part["positive"], strict=True) if p]
         unlabelled = [t for t, p in zip(texts, part["positive"], strict=True) if not p]
         if not positive or not unlabelled:
-            return pd.DataFrame({"weights": []})
+            return pd.DataFrame({"weights": pd.Series(dtype=object)})
         return pd.DataFrame({"weights": [fit_nnpu(positive, unlabelled, len(index), prior)]})
 
     fitted = [r["weights"] for r in picked.groupBy("part").applyInPandas(fit, "weights array<double>").collect()]

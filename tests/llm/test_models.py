@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from arflow.llm import language, toxicity, transcripts
@@ -27,6 +28,15 @@ def test_language_of_unseen_texts(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0)
 
 
+def test_copies_do_not_fill_the_samples(spark):
+    rng = random.Random(3)
+    rows = [(words(rng, LETTERS["aa"], 20), "aa", 0) for _ in range(30)] + [("ijkl mnop ijkl", "bb", 1)] * 3000
+    docs = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    model = language.train(docs, max_texts=10_000)
+    assert np.exp(model.prior).round(3).tolist() == [round(30 / 31, 3), round(1 / 31, 3)]
+    assert toxicity.score(docs, toxicity.train(docs), keep=("lang",)).count() == len(rows)
+
+
 def test_language_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
