@@ -8,27 +8,35 @@ reaches the driver, as the convergence test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arflow.session import cut_lineage
 
 
+def spread_key(key: str, id_col: str) -> Column:
+    """``key`` for a left join; rows where it is NULL get keys of their own that match nothing.
+
+    NULL keys would all be shuffled to one task.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), id_col))
+
+
 def ancestors(edges: DataFrame, depth: int, id_col: str = "custid", parent_col: str = "parent",
               prefix: str = "h") -> DataFrame:
     """Columns h1..h<depth>: the parent, its parent and so on, NULL after the first missing link.
 
-    The edge list is materialised once, so the self-joins do not each recompute its lineage, and
-    chains that already ended skip the next join (their NULL keys would all meet in one task).
+    The edge list is materialised once, so the self-joins do not each recompute its lineage. Each level
+    is one left join.
     """
     edges = cut_lineage(edges.select(id_col, parent_col))
     links = edges.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_up"))
     out = edges.select(id_col, F.col(parent_col).alias(f"{prefix}1"))
     for level in range(2, depth + 1):
         prev, cur = f"{prefix}{level - 1}", f"{prefix}{level}"
-        step = links.withColumnRenamed("_node", prev).withColumnRenamed("_up", cur)
-        ended = out.filter(F.col(prev).isNull()).withColumn(cur, F.lit(None).cast("string"))
-        out = out.filter(F.col(prev).isNotNull()).join(step, prev, "left").unionByName(ended)
+        step = links.withColumnRenamed("_up", cur)
+        out = out.withColumn("_at", spread_key(prev, id_col)).join(step, F.col("_at") == F.col("_node"), "left")
+        out = out.drop("_at", "_node")
     return out.select(id_col, *[f"{prefix}{i}" for i in range(1, depth + 1)])
 
 

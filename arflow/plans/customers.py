@@ -269,15 +269,11 @@ def clear_self_parents(df: DataFrame) -> DataFrame:
 
 
 def clear_missing_parents(df: DataFrame) -> DataFrame:
-    """PARENT becomes NULL where no customer has that id.
-
-    Only rows with a parent are looked up, so the many parentless rows are not shuffled.
-    """
+    """PARENT becomes NULL where no customer has that id."""
     ids = df.select(F.col("custid").alias("_pid"), F.lit(True).alias("_exists")).distinct()
-    has_parent = df.filter(F.col("parent").isNotNull())
-    joined = has_parent.join(ids, has_parent["parent"] == ids["_pid"], "left")
-    checked = joined.withColumn("parent", F.when(F.col("_exists"), F.col("parent"))).select(*df.columns)
-    return checked.unionByName(df.filter(F.col("parent").isNull()))
+    keyed = df.withColumn("_key", graph.spread_key("parent", "custid"))
+    joined = keyed.join(ids, F.col("_key") == F.col("_pid"), "left")
+    return joined.withColumn("parent", F.when(F.col("_exists"), F.col("parent"))).select(*df.columns)
 
 
 def find_cycles(df: DataFrame, depth: int = 5) -> DataFrame:

@@ -105,11 +105,9 @@ def read_text_snapshot(spark: SparkSession, paths: dict[str, str]) -> dict[str,
 
 
 def restore_masters(history: SnapshotHistory, day: dt.date, store: TableStore) -> dict[str, DataFrame]:
-    """Replace the item and settlement masters by a day's snapshot."""
-    return {
-        name: store.write(name, history.read_day(name, day))
-        for name in ("item_master", "settlement_master")
-    }
+    """Replace every master that has a snapshot of the day by it."""
+    return {name: store.write(name, history.read_day(name, day))
+            for name in MASTER_SCHEMAS if day in history.live_days(name)}
 
 
 def publish_to_warehouse(masters: TableStore, warehouse: TableStore) -> DataFrame:
@@ -190,8 +188,8 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     """The whole daily run over the source tables ``src`` and the masters in ``previous``.
 
     Order: items and settlements (loaded, then trimmed), statements, customers, customer
-    activity and reactivation, statement links, due dates, exports, snapshot and snapshot pruning. Each master is written
-    as a new version before the next step reads it.
+    activity and reactivation, statement links, due dates, feeds, reports, snapshot and snapshot pruning. Each
+    master is written as a new version before the next step reads it.
     """
     store = previous
     items = store.read("item_master", ITEM_MASTER_SCHEMA)
@@ -228,6 +226,7 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     items = store.write("item_master", rules.due_dates(items, customers, src.month_end_calendar, k84, now))
     feeds = run_feeds(marks, {"items": items, "settlements": settled, "customers": customers},
                       now, export_folder, store)
+    exports.write_reports(items, customers, export_folder, now.strftime("%Y-%m-%d_%H%M%S"))
     history = SnapshotHistory(store)
     history.take({"item_master": items, "settlement_master": settled, "customer_master": customers,
                   "statement_master": k84}, today)

@@ -142,8 +142,8 @@ def clear_self_parents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    cleared = cust.clear_missing_parents(cust.clear_self_parents(overlay_customers(spark, source_dir)))
-    return cut_lineage(cleared.select("custid", "parent"))
+    links = cut_lineage(clear_self_parents(spark, source_dir))  # read twice below
+    return cut_lineage(cust.clear_missing_parents(links))
 
 
 def clear_missing_parents(spark: SparkSession, source_dir: str) -> DataFrame:

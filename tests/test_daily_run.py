@@ -28,5 +28,9 @@ def test_two_daily_runs(spark, small_dir):
     assert items.select(*keys).distinct().count() == items.count()
     cutoff = second_now - dt.timedelta(days=7)
     assert items.filter(F.col("cleardate") < F.lit(cutoff)).count() == 0
+    exported = spark.read.text(f"{store.root}/exports/2026-10-01_060000_OPEN_ITEM_REPORT.TXT")
+    assert exported.count() == items.filter("cleardate is null").count() + 1  # and the header
+    exported = spark.read.text(f"{store.root}/exports/2026-10-01_060000_CUSTOMER_REPORT.TXT")
+    assert exported.count() >= second["customers"].count() + 1
     history = daily.SnapshotHistory(TableStore(spark, store.root))
     assert history.live_days("item_master") == [dt.date(2026, 9, 30), dt.date(2026, 10, 1)]
