@@ -33,14 +33,19 @@ class WordIds(dict):
         self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Add the words of these texts; a word's case and its final stop or comma cost no call of their own."""
+        """Add the words of these texts; most words' case and final stop or comma cost no call of their own.
+
+        Case goes early only in ASCII words, as small letters can join marks that capitals can't, and not beside
+        ``<|``, which may begin a special token. A stop or comma is cut off only after an ASCII letter or digit:
+        other letters may end in a mark once normalized, which forms one piece with the stop.
+        """
         if len(self) > self.limit:
             self.clear()
         new = set().union(*texts).difference(self)
         parts = {}
         for word in new:
-            plain = word.lower()
-            core = plain[:-1] if plain[-1:] in (b".", b",") and plain[:-1].decode()[-1:].isalnum() else plain
+            plain = word.lower() if word.isascii() and b"<|" not in word else word
+            core = plain[:-1] if plain[-1:] in (b".", b",") and plain[-2:-1].isalnum() else plain
             parts[word] = core, plain[len(core):]
         cores = list({part for pair in parts.values() for part in pair if part and part not in self})
         if cores:

@@ -123,6 +123,17 @@ def test_token_file_round_trip(spark, docs, rows):
             start += len(ids)
 
 
+def test_words_are_coded_as_in_their_text():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words: letters that fall into letter and mark, capitals that join no mark, special tokens in both cases.
+    odd = ["ÜNİVERSİTESİ.", "\u09df.", "\u0958,", "H\u0331", "J\u030c.", "<|ENDOFTEXT|>", "<|endoftext|>.", "x<|EndOfText|>y,", "The.", "x1,", "É."]
+    known = tokens.WordIds(tokenizer, "<u2")
+    known.learn([[x.encode() for x in odd]])
+    for word in odd:
+        want = tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(known[word.encode()], "<u2").tolist() == want, word
+
+
 def test_elias_fano():
     rng = np.random.default_rng(5)
     for n, top in ((0, 0), (1, 0), (1, 10**9), (2000, 2000), (3000, 10**7)):
