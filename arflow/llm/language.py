@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arflow.llm.mixing import uniform
 from arflow.session import cut_lineage
 
 #: Runs of letters; digits, signs and white space part words.
@@ -64,17 +65,21 @@ class LanguageModel:
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = 5000,
           max_words: int = 50_000, max_ngrams: int = 20_000, lengths: tuple[int, ...] = (1, 2, 3, 4)) -> LanguageModel:
-    """Fit a model on about ``max_texts`` different labelled texts at most, chosen by a hash of their text.
+    """Fit a model on about ``max_texts`` different labelled texts of each language, or all where it has fewer.
 
-    Copies of a text count once, so that one which fills a third of the corpus can't fill the sample.
-    It keeps the ``max_words`` most frequent words and as many n-grams of each length as ``max_ngrams`` says, so
-    its size doesn't depend on the corpus. Rows without text or language are left out; no rows give a model
-    that answers ``und``.
+    A hash of the text chooses them. Copies of a text count once, so that one which fills a third of the corpus
+    can't fill the sample. The prior is each language's share of all different texts, not of the sample.
+    The model keeps ``max_words`` words and as many n-grams of each length as ``max_ngrams`` says, the most
+    frequent by their shares in each language, so its size doesn't depend on the corpus. Rows without text or
+    language are left out; no rows give a model that answers ``und``.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).dropna()
-    share = min(1.0, max_texts / max(rows.count(), 1))
-    rows = cut_lineage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct())
-    texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    different = rows.select("lang", F.xxhash64("text")).distinct()
+    # Saved first: the planner then knows the size of these few rows and need not shuffle the corpus for them.
+    sizes = cut_lineage(different.groupBy("lang").agg(F.count("*").alias("n")))
+    texts = {r["lang"]: r["n"] for r in sizes.collect()}
+    drawn = rows.join(sizes, "lang").where(uniform(F.col("text")) * F.col("n") < max_texts)
+    rows = cut_lineage(drawn.select("text", "lang").distinct())
     languages = tuple(sorted(texts))
     if not languages:
         return LanguageModel((), np.zeros(0), {}, {}, np.zeros((0, 0)))
@@ -83,14 +88,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     logs: list[np.ndarray] = []
 
     def table(counts: DataFrame, key: str, most: int) -> dict[str, int]:
-        """Add smoothed log frequencies of the ``most`` frequent keys; returns the rows of the keys."""
+        """Add smoothed log frequencies of the ``most`` keys with the highest shares; returns the rows of the keys."""
         wide = counts.groupBy(key).pivot("lang", list(languages)).agg(F.sum("n")).na.fill(0)
         values = [F.col(f"`{x}`") for x in languages]
-        sums = np.array(wide.agg(*(F.sum(v) for v in values)).first(), dtype=float)
-        top = wide.orderBy(F.desc(sum(values[1:], values[0])), key).limit(most).toPandas()
+        sums = np.nan_to_num(np.array(wide.agg(*(F.sum(v) for v in values)).first(), dtype=float))
+        shares = [v / float(max(n, 1)) for v, n in zip(values, sums, strict=True)]
+        top = wide.orderBy(sum(shares[1:], shares[0]).desc(), key).limit(most).toPandas()
         counts_of = top[list(languages)].to_numpy(dtype=float)
         first = sum(map(len, logs))
-        logs.append(np.log((counts_of + 0.5) / (np.nan_to_num(sums) + 0.5 * max(len(top), 1))))
+        logs.append(np.log((counts_of + 0.5) / (sums + 0.5 * max(len(top), 1))))
         return {k: first + i for i, k in enumerate(top[key])}
 
     known = table(words, "word", max_words)

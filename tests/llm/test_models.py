@@ -37,6 +37,15 @@ def test_copies_do_not_fill_the_samples(spark):
     assert toxicity.score(docs, toxicity.train(docs), keep=("lang",)).count() == len(rows)
 
 
+def test_rare_language_is_learned(spark):
+    rng = random.Random(4)
+    rows = [(i, words(rng, LETTERS["aa"], 8), "aa") for i in range(6000)] + [(i, words(rng, LETTERS["bb"], 8), "bb") for i in range(6000, 6004)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id <> 6003"), max_texts=50, max_words=200, max_ngrams=50)
+    assert model.languages == ("aa", "bb") and np.allclose(np.exp(model.prior), [6000 / 6003, 3 / 6003])
+    assert language.identify(docs.where("doc_id = 6003"), model).first().lang_pred == "bb"
+
+
 def test_language_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
