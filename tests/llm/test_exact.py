@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -159,3 +160,16 @@ def test_licences_are_inherited(spark):
     got = {r.path: (r.license, r.found_in) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("Apache-2.0", "a/LICENSE"), "a/b/x.txt": ("Apache-2.0", "a/LICENSE"), "a/b/c/LICENSE.md": ("MIT", "a/b/c/LICENSE.md"),
                    "a/b/c/d/y.txt": ("MIT", "a/b/c/LICENSE.md"), "z/y.txt": (None, None), "a/own.txt": ("CC-BY-NC-4.0", "a/own.txt"), None: (None, None)}
+
+
+def test_whole_licence_texts(spark):
+    texts = dict(licenses.license_texts())
+    bsd = texts["BSD-3-Clause"]
+    header = "\n".join(f"# {x}" for x in textwrap.wrap(dict(licenses.HEADERS)["GPL-2.0-or-later"], 60))
+    # Made-up files with real licence texts; the terms of "own" match no licence.
+    files = [("LICENSE", "Released under the MIT License."), ("bsd/LICENSE", "Copyright (c) 2020 A. Nobody\n" + bsd[bsd.index("Redistribution"):]),
+             ("bsd/x.py", "x = 1"), ("gpl/COPYING", texts["GPL-2.0-only"]), ("agpl/COPYING", texts["AGPL-3.0-only"]), ("gpl/x.py", header + "\nx = 1"),
+             ("own/LICENSE", "Copyright: ask the owner before any use."), ("own/x.py", "x = 1"), ("x.py", "x = 1")]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"LICENSE": "MIT", "bsd/LICENSE": "BSD-3-Clause", "bsd/x.py": "BSD-3-Clause", "gpl/COPYING": "GPL-2.0-only",
+                   "agpl/COPYING": "AGPL-3.0-only", "gpl/x.py": "GPL-2.0-or-later", "own/LICENSE": None, "own/x.py": None, "x.py": "MIT"}
