@@ -67,9 +67,11 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5, size: float = 1.0,
-        seed: int = 17, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+        seed: int = 17, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+        place: str | None = None) -> DataFrame:
     """Rows of ``docs``, each repeated by its source's rate and shuffled; the columns stay as they are.
 
+    ``place`` names a further column that holds each row's place in the random order, for steps that sort again.
     Repeated rows with one id are drawn alike. Null ids are drawn by their text. Empty tables stay empty.
     """
     rates = repetition_rates(docs, weights, temperature, size, source, text)
@@ -83,4 +85,5 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temperature: f
                 .alias("copy", "none"))
         .withColumn("place", F.xxhash64(F.lit(seed), "copy", "draw"))
     )
-    return copies.repartition("place").sortWithinPartitions("place").select("doc.*")
+    return copies.repartition("place").sortWithinPartitions("place").select(
+        "doc.*", *([F.col("place").alias(place)] if place else []))

@@ -3,7 +3,7 @@
 A token file is a Parquet folder with one row per block: the ids of whole documents as one little-endian
 array (two bytes each where the vocabulary allows, else four), the documents' ids, and their ends in the
 array. ``shard`` and ``block`` give the order of the blocks; over the folder, documents stand in ascending order
-of their ids.
+of their ids or of a column given when it was written.
 """
 
 from __future__ import annotations
@@ -73,12 +73,14 @@ def chunks(batches: Iterator[pd.DataFrame], characters: int) -> Iterator[tuple[l
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, by_word: bool = True,
-                 block_tokens: int = 2_000_000, doc_id: str = "doc_id", text: str = "text") -> None:
+                 block_tokens: int = 2_000_000, doc_id: str = "doc_id", text: str = "text",
+                 order: str | None = None) -> None:
     """Encode whole texts, append ``end_id`` to each and write the token file ``path``.
 
     ``by_word`` encodes each distinct word once, which is right for tokenizers that lower-case, drop white space
     and part letters from stops and commas. Null and empty texts are just the end id. Repeated ids are all written, side by side;
-    null ids come first. An empty table gives an empty token file.
+    null ids come first. ``order`` names a column to sort by before the ids, such as the place in a shuffled
+    corpus. An empty table gives an empty token file.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -120,9 +122,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             yield row()
 
     # The hash splits an id that many rows share; it also puts equal rows in a fixed order.
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"),
+    place = [docs[order].alias("place")] if order else []
+    keys = ["place", "doc_id", "tie"] if order else ["doc_id", "tie"]
+    rows = docs.select(*place, docs[doc_id].cast("long").alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"),
                        F.xxhash64(docs[text]).alias("tie"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ordered.select("doc_id", "text").mapInPandas(encode, BLOCK_SCHEMA).write.parquet(path)
 
 

@@ -27,14 +27,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that small sources weigh more, in a random order."""
-    return mixing.mix(docs)
+    """Documents repeated so that small sources weigh more, with their places in a random order."""
+    return mixing.mix(docs, place="place")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document lies in the token file, read back from it."""
+    """Where each document lies in the token file, which keeps the random order, read back from it."""
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
-    tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order="place")
     return tokens.read_documents(spark, path)
 
 

@@ -153,6 +153,16 @@ def test_mixing_rates(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_token_file_keeps_the_mixed_order(spark):
+    docs = spark.range(200).selectExpr("id doc_id", "'some text' text", "'s' source")
+    mixed = mixing.mix(docs, size=3.0, place="place")
+    path = f"{checkpoint_root(spark)}/mixed-order"
+    tokens.write_tokens(mixed, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order="place")
+    got = [r.doc_id for r in tokens.read_documents(spark, path).orderBy("start").collect()]
+    assert got == [r.doc_id for r in mixed.orderBy("place", "doc_id").collect()]
+    assert sum(a == b for a, b in zip(got, got[1:], strict=False)) < 30 < len(got) - len(set(got))
+
+
 def test_licences_are_inherited(spark):
     # Made-up files with real licence names.
     files = [("a/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/b/x.txt", "text"), ("a/b/c/LICENSE.md", "Released under the MIT License."),
