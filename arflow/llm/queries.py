@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arflow.llm import contamination, language, mixing, quality, repeats, simhash, tokens, toxicity
+from arflow.llm import contamination, language, mixing, nearest, quality, repeats, simhash, tokens, toxicity, whitening
 from arflow.session import checkpoint_root
 
 
@@ -79,3 +79,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, repeated so that small sources weigh more, in a random order."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    rows = table(spark, folder, "embeddings")
+    return nearest.nearest(rows, rows.where("vec_id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates on the 16 main components, of unit variance; a deviation beyond 64 bits is null."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
