@@ -17,6 +17,7 @@ from arflow import config
 from arflow.functions import codes
 from arflow.functions.dates import timestamp, yyyymmdd_to_date
 from arflow.operators import graph, merge
+from arflow.operators.similar import plain_words, similar_texts
 from arflow.session import cut_lineage
 from arflow.schemas import (
     CUSTOMER_ATTRIBUTES,
@@ -398,3 +399,20 @@ def refresh_customers(extract: DataFrame, snapshot: DataFrame, master: DataFrame
         new_master = store.write("customer_master", new_master)
     return {"snapshot": synced, "errors": errors, "master": new_master}
 
+
+def duplicate_customers(customers: DataFrame, least: float = 0.5) -> DataFrame:
+    """Pairs of customers without a parent whose names share at least ``least`` of their trigrams.
+
+    Case, accents, punctuation and spacing don't count. Equal names are compared once, however many customers bear them.
+    """
+    named = cut_lineage(customers.where("parent IS NULL AND length(name) > 2").select(
+        "custid", "name", plain_words("name").alias("text")))
+    shared = named.where(F.length("text") > 2).groupBy("text").agg(F.count("*").alias("n")).where("n > 1")
+    pairs = similar_texts(named, "text", least).unionByName(
+        shared.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity")))
+    left = named.select(F.col("text").alias("a"), F.struct("custid", "name").alias("x"))
+    right = named.select(F.col("text").alias("b"), F.struct("custid", "name").alias("y"))
+    first, second = F.least("x", "y"), F.greatest("x", "y")
+    return pairs.join(left, "a").join(right, "b").where((F.col("a") < F.col("b")) | (F.col("x.custid") < F.col("y.custid"))).select(
+        first["custid"].alias("custid_a"), second["custid"].alias("custid_b"), first["name"].alias("name_a"),
+        second["name"].alias("name_b"), "similarity")

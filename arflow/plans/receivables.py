@@ -145,8 +145,7 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
 
     Lines are first aggregated per (item, customer element), which is where the currency group
     is decided; only those partial rows are joined to the groups, re-aggregated per item and
-    joined to the posted headers. The ledger lines themselves are shuffled once, after a
-    map-side partial aggregation. With ``window`` (a predicate on line columns) the column
+    joined to the posted headers. With ``window`` (a predicate on line columns) the column
     ``changed`` tells whether any of the item's receivable lines satisfies it.
     """
     scoped = _grain(receivable_lines(lines)).filter(
@@ -170,33 +169,22 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         *([F.max(F.coalesce(window, F.lit(False))).alias("changed")] if window is not None else []),
     )
     tagged = _with_group(per_element, groups)
-    alt = codes.has_alternate_view(F.col("cmpcode"), F.col("grpcode"))
     original = F.struct(*[F.col(f"first.{n}").alias(n) for n in ORIGINAL_FIELDS], F.col("grpcode"))
     items = tagged.groupBy(*ITEM_GRAIN).agg(
         F.min(F.when(F.col("grpcode").isNotNull(), original)).alias("org"),
         F.sum("open_lines").alias("open_lines"),
         *[F.sum(c).alias(c) for c in ("open_doc", "open_home", "open_dual", "pay_doc", "pay_home", "pay_dual")],
         F.max("last_paid").alias("last_paid"),
-        F.sum(F.when(alt, F.col("open_dual"))).alias("open_alt_dual"),
-        F.sum(F.when(alt, F.col("open_home"))).alias("open_alt_home"),
-        F.sum(F.when(alt, F.col("pay_dual"))).alias("pay_alt_dual"),
-        F.sum(F.when(alt, F.col("pay_home"))).alias("pay_alt_home"),
         *([F.max("changed").alias("changed")] if window is not None else []),
     )
-    joined = items.join(item_headers(heads), ["cmpcode", "doccode", "docnum_t"])
-    same_cur = F.col("curdoc") == codes.home_currency(F.col("cmpcode"))
-    return joined.withColumns({
-        "open_alt_document": F.when(same_cur, F.col("open_alt_dual")).otherwise(F.col("open_alt_home")),
-        "pay_alt_document": F.when(same_cur, F.col("pay_alt_dual")).otherwise(F.col("pay_alt_home")),
-    })
+    return items.join(item_headers(heads), ["cmpcode", "doccode", "docnum_t"])
 
 
 def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "document") -> DataFrame:
     """Project item aggregates to the item layout; drop items without a usable original line.
 
-    Original amounts and the alternate currency come from the original line; open and paid
-    amounts are sums of each line's own currency views, so a line whose customer has no
-    alternate view adds nothing to the alternate totals.
+    Original amounts and the alternate currency come from the original line, whose customer also
+    decides for all lines which of their amounts is the alternate one, if any.
     """
     agg = aggregates.filter(F.col("org").isNotNull() & (F.col("org.valuedoc") != 0))
     cmp = F.col("cmpcode")
@@ -204,10 +192,8 @@ def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "documen
     alt_flag = codes.has_alternate_view(cmp, F.col("org.grpcode"))
     mask = codes.original_mask(F.col("doccode"))
     org_alt, org_norm = _views(cmp, cur, alt_flag, F.col("org.valuehome"), F.col("org.valuedual"), alt_rule)
-    _, open_norm = _views(cmp, cur, alt_flag, F.col("open_home"), F.col("open_dual"), alt_rule)
-    _, pay_norm = _views(cmp, cur, alt_flag, F.col("pay_home"), F.col("pay_dual"), alt_rule)
-    open_alt = F.col("open_alt_dual" if alt_rule == "dual" else "open_alt_document")
-    pay_alt = F.col("pay_alt_dual" if alt_rule == "dual" else "pay_alt_document")
+    open_alt, open_norm = _views(cmp, cur, alt_flag, F.col("open_home"), F.col("open_dual"), alt_rule)
+    pay_alt, pay_norm = _views(cmp, cur, alt_flag, F.col("pay_home"), F.col("pay_dual"), alt_rule)
     out = agg.select(
         cmp.alias("cmpcode"),
         codes.customer_id(F.col("org.el5")).alias("custid"),

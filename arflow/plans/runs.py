@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arflow.plans import analytics, daily, exports, loads, rules, staging
+from arflow.plans import analytics, balances, cash, daily, exports, loads, rules, staging
 from arflow.plans import customers as cust
 from arflow.plans import receivables as rcv
 from arflow.plans import statements as stm
@@ -123,6 +123,11 @@ def overlay_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cust.overlay_accounts(s.gql_account, s.gql_client)
 
 
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of ledger customers whose names are nearly the same."""
+    return cust.duplicate_customers(ledger_customers(spark, source_dir))
+
+
 def customer_extract(s: Sources, elements: DataFrame | None = None) -> DataFrame:
     """Today's overlaid customer extract; ``elements`` may restrict the ledger's element rows."""
     return cust.overlay_customers(
@@ -431,6 +436,37 @@ def distinct_payers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.distinct_payers_by_month(paid)
 
 
+# ----------------------------------------------------------------------------------------------
+# Balances and cash
+
+def credit_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each customer's open credits settle its oldest open debits."""
+    return cash.credit_allocation(open_items(spark, source_dir))
+
+
+def balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open items of every customer against its general-ledger balance."""
+    return analytics.balance_reconciliation(open_items(spark, source_dir), net_balances(spark, source_dir))
+
+
+def receivables_rollforward(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Opening balance, posted, paid and closing balance of every customer in each closed period."""
+    s = Sources(spark, source_dir)
+    return balances.receivables_rollforward(s.ledger_line, s.ledger_head, s.month_end_calendar, today)
+
+
+def credit_review(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Highest and current exposure of every client, and the days above its credit limit."""
+    s = Sources(spark, source_dir)
+    return balances.credit_review(s.ledger_line, s.ledger_head, ledger_customers(spark, source_dir), today)
+
+
+def account_statements(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Monthly statements of every customer account, with the balance after each posting."""
+    s = Sources(spark, source_dir)
+    return balances.account_statements(s.ledger_line, s.ledger_head, today)
+
+
 # ----------------------------------------------------------------------------------------------
 # The daily run
 

@@ -1,139 +1,7 @@
 -- Extracted changed items (window 2026-09-01 to 2026-10-01) that break the staging key, NOT NULL or
 -- width rules, with the alphabetically first failing rule.
 WITH extracted AS (
-WITH cmp AS (
-    SELECT * FROM (VALUES ('C165', 'CAD', 'USD'), ('C310', 'CAD', 'USD'), ('U125', 'USD', 'CAD'))
-        AS t(code, homecur, dualcur)
-),
-grp AS (
-    SELECT cmpcode, code, min(grpcode) AS grpcode
-    FROM ledger_group WHERE grpcode IN ('CAD', 'USD', 'USE') GROUP BY cmpcode, code
-),
-head AS (
-    SELECT cmpcode, doccode, trim(docnum) AS docnum_t, docdate, inpdate, curdoc
-    FROM ledger_head
-    WHERE cmpcode IN ('C165', 'C310', 'U125') AND status = 78
-      AND doccode <> 'DISPERSE' AND doccode NOT LIKE 'YB%'
-),
-arl AS (
-    SELECT l.*, trim(l.docnum) AS docnum_t,
-           CASE WHEN (CASE WHEN l.cmpcode LIKE 'U%' THEN lg.grpcode = 'CAD' ELSE lg.grpcode = 'USE' END)
-                THEN CASE WHEN lh.curdoc = c.homecur THEN l.valuedual ELSE l.valuehome END END AS line_alt
-    FROM ledger_line l
-    JOIN cmp c ON c.code = l.cmpcode
-    LEFT JOIN grp lg ON lg.cmpcode = l.cmpcode AND lg.code = l.el5
-    LEFT JOIN (SELECT DISTINCT cmpcode, doccode, trim(docnum) AS docnum_t, curdoc FROM ledger_head) lh
-      ON lh.cmpcode = l.cmpcode AND lh.doccode = l.doccode AND lh.docnum_t = trim(l.docnum)
-    WHERE l.el1 IN ('112111', '112121') AND l.matchlevel = 5 AND l.statpay IN (84, 89)
-      AND l.cmpcode IN ('C165', 'C310', 'U125')
-),
-changed AS (
-    SELECT DISTINCT cmpcode, doccode, docnum_t,
-           CASE WHEN doccode IN ('SALE-INV-CDN', 'SALE-INV-USD') THEN NULL ELSE el5 END AS g_el5
-    FROM arl
-    WHERE moddate >= TIMESTAMP '2026-09-01 00:00:00' AND moddate < TIMESTAMP '2026-10-01 00:00:00'
-),
-inv_tot AS (
-    SELECT cmpcode, doccode, docnum_t,
-           count(CASE WHEN statpay = 84 THEN 1 END) AS n_open,
-           sum(CASE WHEN statpay = 84 THEN valuedoc END) AS open_doc,
-           sum(CASE WHEN statpay = 84 THEN valuehome END) AS open_home,
-           sum(CASE WHEN statpay = 84 THEN valuedual END) AS open_dual,
-           sum(CASE WHEN statpay = 89 THEN valuedoc END) AS pay_doc,
-           sum(CASE WHEN statpay = 89 THEN valuehome END) AS pay_home,
-           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual,
-           sum(CASE WHEN statpay = 84 THEN line_alt END) AS open_alt,
-           sum(CASE WHEN statpay = 89 THEN line_alt END) AS pay_alt,
-           max(CASE WHEN statpay = 89 THEN moddate END) AS last_paid
-    FROM arl WHERE doccode IN ('SALE-INV-CDN', 'SALE-INV-USD')
-    GROUP BY cmpcode, doccode, docnum_t
-),
-inv_org AS (
-    SELECT * FROM (
-        SELECT arl.cmpcode, arl.doccode, arl.docnum_t, arl.el5, arl.el1, arl.valuedoc, arl.valuehome,
-               arl.valuedual, arl.ref1, arl.ref2, arl.ref3, arl.ref4, arl.ref5, arl.descr, g.grpcode,
-               row_number() OVER (PARTITION BY arl.cmpcode, arl.doccode, arl.docnum_t
-                                  ORDER BY arl.doclinenum) AS rn
-        FROM arl JOIN grp g ON g.cmpcode = arl.cmpcode AND g.code = arl.el5
-        WHERE arl.doccode IN ('SALE-INV-CDN', 'SALE-INV-USD')
-    ) WHERE rn = 1
-),
-oth_tot AS (
-    SELECT cmpcode, doccode, docnum_t, el5,
-           count(CASE WHEN statpay = 84 THEN 1 END) AS n_open,
-           sum(CASE WHEN statpay = 84 THEN valuedoc END) AS open_doc,
-           sum(CASE WHEN statpay = 84 THEN valuehome END) AS open_home,
-           sum(CASE WHEN statpay = 84 THEN valuedual END) AS open_dual,
-           sum(CASE WHEN statpay = 89 THEN valuedoc END) AS pay_doc,
-           sum(CASE WHEN statpay = 89 THEN valuehome END) AS pay_home,
-           sum(CASE WHEN statpay = 89 THEN valuedual END) AS pay_dual,
-           sum(CASE WHEN statpay = 84 THEN line_alt END) AS open_alt,
-           sum(CASE WHEN statpay = 89 THEN line_alt END) AS pay_alt,
-           max(CASE WHEN statpay = 89 THEN moddate END) AS last_paid
-    FROM arl WHERE doccode NOT IN ('SALE-INV-CDN', 'SALE-INV-USD')
-    GROUP BY cmpcode, doccode, docnum_t, el5
-),
-oth_org AS (
-    SELECT * FROM (
-        SELECT arl.cmpcode, arl.doccode, arl.docnum_t, arl.el5, arl.el1, arl.valuedoc, arl.valuehome,
-               arl.valuedual, arl.ref1, arl.ref2, arl.ref3, arl.ref4, arl.ref5, arl.descr, g.grpcode,
-               row_number() OVER (PARTITION BY arl.cmpcode, arl.doccode, arl.docnum_t, arl.el5
-                                  ORDER BY arl.doclinenum) AS rn
-        FROM arl JOIN grp g ON g.cmpcode = arl.cmpcode AND g.code = arl.el5
-        WHERE arl.doccode NOT IN ('SALE-INV-CDN', 'SALE-INV-USD')
-    ) WHERE rn = 1
-),
-items AS (
-    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual,
-           t.open_alt, t.pay_alt, t.last_paid, o.*
-    FROM inv_tot t JOIN inv_org o USING (cmpcode, doccode, docnum_t)
-    WHERE EXISTS (SELECT 1 FROM changed c WHERE c.cmpcode = t.cmpcode AND c.doccode = t.doccode
-                  AND c.docnum_t = t.docnum_t AND c.g_el5 IS NULL)
-    UNION ALL
-    SELECT t.n_open, t.open_doc, t.open_home, t.open_dual, t.pay_doc, t.pay_home, t.pay_dual,
-           t.open_alt, t.pay_alt, t.last_paid, o.*
-    FROM oth_tot t JOIN oth_org o USING (cmpcode, doccode, docnum_t, el5)
-    WHERE EXISTS (SELECT 1 FROM changed c WHERE c.cmpcode = t.cmpcode AND c.doccode = t.doccode
-                  AND c.docnum_t = t.docnum_t AND c.g_el5 = t.el5)
-),
-shaped AS (
-    SELECT i.*, h.docdate, h.inpdate, h.curdoc, c.homecur, c.dualcur,
-           CASE WHEN i.doccode LIKE 'AR %' OR i.doccode IN ('SALE-INV-CDN', 'SALE-INV-USD', 'K84 GST CDN')
-                THEN 1 ELSE 0 END AS mask,
-           CASE WHEN i.cmpcode LIKE 'U%' THEN i.grpcode = 'CAD' ELSE i.grpcode = 'USE' END AS has_alt
-    FROM items i
-    JOIN head h ON h.cmpcode = i.cmpcode AND h.doccode = i.doccode AND h.docnum_t = i.docnum_t
-    JOIN cmp c ON c.code = i.cmpcode
-    WHERE TRUE AND i.valuedoc <> 0
-)
-SELECT
-    cmpcode,
-    CASE WHEN el5 LIKE 'CJN%' THEN el5 WHEN substr(el5, 10, 3) = '000' THEN substr(el5, 4, 6)
-         ELSE substr(el5, 4, 9) END AS custid,
-    doccode AS doctype, ref4 AS docsubtype, CAST(docnum_t AS BIGINT) AS docnum,
-    CASE WHEN doccode IN ('SALE-INV-CDN', 'SALE-INV-USD') THEN
-        CASE substr(el5, 1, 3) WHEN 'CLO' THEN 'LOCUS' WHEN 'CAL' THEN 'Alliance' WHEN 'CSB' THEN 'SmartBorder'
-             WHEN 'CJN' THEN 'Jensen' WHEN 'CAS' THEN 'AS400' ELSE 'Unknown' END
-        ELSE 'CODA' END AS sourcesys,
-    ref3 AS invoiceref, CAST(el1 AS BIGINT) AS glacct, docdate, CAST(inpdate AS DATE) AS postdate,
-    CASE WHEN open_doc IS NULL THEN last_paid END AS cleardate, descr AS docdesc, ref1 AS xactref, ref2 AS custref,
-    ref5 AS extref5, curdoc AS doccurr, homecur AS homecurr,
-    CASE WHEN has_alt THEN CASE WHEN curdoc = homecur THEN dualcur ELSE homecur END END AS altcurr,
-    CAST(mask * valuedoc AS DECIMAL(20, 2)) AS orgval_doc,
-    CAST(mask * valuehome AS DECIMAL(20, 2)) AS orgval_home,
-    CAST(CASE WHEN has_alt THEN mask * CASE WHEN curdoc = homecur THEN valuedual ELSE valuehome END END
-         AS DECIMAL(20, 2)) AS orgval_alt,
-    CAST(mask * CASE WHEN homecur = 'USD' THEN valuehome ELSE valuedual END AS DECIMAL(20, 2)) AS orgval_norm,
-    CAST(open_doc AS DECIMAL(20, 2)) AS openval_doc,
-    CAST(open_home AS DECIMAL(20, 2)) AS openval_home,
-    CAST(open_alt AS DECIMAL(20, 2)) AS openval_alt,
-    CAST(CASE WHEN homecur = 'USD' THEN open_home ELSE open_dual END AS DECIMAL(20, 2)) AS openval_norm,
-    CAST(pay_doc AS DECIMAL(20, 2)) AS payval_doc,
-    CAST(pay_home AS DECIMAL(20, 2)) AS payval_home,
-    CAST(pay_alt AS DECIMAL(20, 2)) AS payval_alt,
-    CAST(CASE WHEN homecur = 'USD' THEN pay_home ELSE pay_dual END AS DECIMAL(20, 2)) AS payval_norm,
-    CAST(NULL AS DATE) AS k84acctdate, CAST(NULL AS DATE) AS duedate
-FROM shaped
+{changed_items}
 ),
 tagged AS (
     SELECT *, count(*) OVER (PARTITION BY cmpcode, doctype, docnum, custid) AS copies
