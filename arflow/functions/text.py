@@ -29,11 +29,13 @@ def integer_text(value: Column | str) -> Column:
     return _col(value).cast("bigint").cast("string")
 
 
-def feed_text(value: Column | str, trim: bool = True, separator: str = "|") -> Column:
-    """A string field for a separated file: optionally trimmed, separators replaced by a space."""
+def feed_text(value: Column | str, trim: bool = True, separator: str = "|", one_line: bool = False) -> Column:
+    """A string field for a separated file: optionally trimmed, separators (and line breaks) replaced by spaces."""
     c = _col(value)
     if trim:
         c = F.trim(c)
+    if one_line:
+        c = F.translate(c, "\r\n", "  ")
     return F.replace(c, F.lit(separator), F.lit(" "))
 
 

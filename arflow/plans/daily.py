@@ -20,7 +20,8 @@ from arflow.schemas import (
     STATEMENT_MASTER_SCHEMA,
     WATERMARK_SCHEMA,
 )
-from arflow.sources.store import TableStore
+from arflow.session import cut_lineage
+from arflow.sources.store import Release, TableStore
 from arflow.sources.text import DelimitedLayout, read_delimited, write_delimited
 
 MASTER_SCHEMAS: dict[str, T.StructType] = {
@@ -87,10 +88,10 @@ class SnapshotHistory:
 
 
 def write_text_snapshot(items: DataFrame, settlements: DataFrame, folder: str) -> dict[str, str]:
-    """Pipe-delimited text snapshots of the item and settlement masters."""
+    """Pipe-delimited text snapshots of the item and settlement masters, each a folder of files."""
     return {
-        "items": write_delimited(items, exports.ITEM_SNAPSHOT, f"{folder}/items.txt"),
-        "settlements": write_delimited(settlements, exports.SETTLEMENT_SNAPSHOT, f"{folder}/settlements.txt"),
+        "items": write_delimited(items, exports.ITEM_SNAPSHOT, f"{folder}/items", single_file=False),
+        "settlements": write_delimited(settlements, exports.SETTLEMENT_SNAPSHOT, f"{folder}/settlements", single_file=False),
     }
 
 
@@ -110,6 +111,12 @@ def restore_masters(history: SnapshotHistory, day: dt.date, store: TableStore) -
             for name in MASTER_SCHEMAS if day in history.live_days(name)}
 
 
+def restore_customer_master(path: str, store: TableStore) -> DataFrame:
+    """Replace the customer master by a text snapshot in the layout ``exports.CUSTOMER_SNAPSHOT``."""
+    types = {f.name: f.dataType for f in CUSTOMER_MASTER_SCHEMA.fields}
+    return store.write("customer_master", read_delimited(store.spark, path, exports.CUSTOMER_SNAPSHOT, types))
+
+
 def publish_to_warehouse(masters: TableStore, warehouse: TableStore) -> DataFrame:
     """Copy every master table of ``masters`` whole into ``warehouse``, then build the hierarchy."""
     for name in masters.tables():
@@ -233,3 +240,21 @@ def daily_refresh(src, previous: TableStore, today: dt.date, now: dt.datetime,
     history.retain(today)
     return {"items": items, "settlements": settled, "customers": customers, "statements": k84,
             "watermarks": feeds}
+
+
+def catch_up(release: Release, src, statements_master: DataFrame, today: dt.date) -> dict[str, DataFrame]:
+    """One run over items and customer activity that goes on from the last successful one, whenever that was.
+
+    Items loaded at 6:00 are followed by the activity since the last run, statement links and due dates. The links and
+    due dates stamp items after the activity step, so the next run records them. Both masters and the time of
+    this run become visible together; after a failure the next run starts from the same state again.
+    """
+    now = dt.datetime.combine(today, dt.time(6))
+    items = release.read("item_master", ITEM_MASTER_SCHEMA)
+    customers = release.read("customer_master", CUSTOMER_MASTER_SCHEMA)
+    loaded = loads.load_items(items, src.ledger_line, src.ledger_head, src.ledger_group, today, now)
+    items = cut_lineage(loaded["items"])
+    customers = cust.customer_activity(customers, items, release.last_run())
+    linked = statements.link_statements(items, statements_master, now + dt.timedelta(minutes=30))
+    items = rules.due_dates(linked, customers, src.month_end_calendar, statements_master, now + dt.timedelta(hours=1))
+    return release.publish({"item_master": items, "customer_master": customers}, now)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arflow.plans import analytics, balances, cash, daily, exports, loads, rules, staging
+from arflow.plans import analytics, balances, cash, daily, exports, loads, overlay, rules, staging
 from arflow.plans import customers as cust
 from arflow.plans import receivables as rcv
 from arflow.plans import statements as stm
@@ -362,16 +362,24 @@ def settlement_delta_export(spark: SparkSession, source_dir: str, since: dt.date
     return deliver_feed(store, "settlements", loaded_settlements(spark, source_dir, store), since)
 
 
-def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overlay file records of the second source's clients and accounts."""
+def write_overlay_file(spark: SparkSession, source_dir: str, store: TableStore) -> tuple[DataFrame, str]:
+    """The overlay file's records and its path."""
     s = Sources(spark, source_dir)
-    rows = cust.overlay_clients(s.gql_client, s.gql_revenue).unionByName(
-        cust.overlay_accounts(s.gql_account, s.gql_client)
-    )
+    rows = cust.overlay_rows(s.gql_client, s.gql_account, s.gql_revenue)
     records = exports.overlay_export(rows)
+    name = exports.feed_file_name("CUST_OVERLAY", RUN_DAY)
+    return records, exports.write_feed(records, exports.OVERLAY_FILE, store.root, name)
+
+
+def overlay_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlay file records of the second source's clients and accounts."""
+    return write_overlay_file(spark, source_dir, TableStore.fresh(spark, "feeds"))[0]
+
+
+def ingest_overlay_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed customer rows read back from a delivered overlay file."""
     store = TableStore.fresh(spark, "feeds")
-    exports.write_feed(records, exports.OVERLAY_FILE, store.root, exports.feed_file_name("CUST_OVERLAY", RUN_DAY))
-    return records
+    return overlay.ingest_overlay_file(store, write_overlay_file(spark, source_dir, store)[1])
 
 
 # ----------------------------------------------------------------------------------------------
@@ -399,7 +407,9 @@ def restore_from_snapshot(spark: SparkSession, source_dir: str, day: dt.date = M
     history.take({"item_master": items, "settlement_master": settled}, RUN_DAY)
     restored = daily.restore_masters(history, day, store)
     from_text = daily.read_text_snapshot(spark, text_paths)
-    store.write("item_master_from_text", from_text["items"])
+    for name, master in (("items", "item_master"), ("settlements", "settlement_master")):
+        if not restored[master].exceptAll(from_text[name]).isEmpty():
+            raise ValueError(f"the text snapshot of the {name} differs from the stored one")
     return restored["item_master"]
 
 

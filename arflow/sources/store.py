@@ -8,6 +8,7 @@ read and a job never overwrites the path it is reading from.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -85,3 +86,41 @@ class TableStore:
     def tables(self) -> list[str]:
         """Names of the tables that have a committed version."""
         return [n for n in list_children(self.spark, self.root) if self.exists(n)]
+
+
+class Release:
+    """Several masters of a store that change together.
+
+    A small record names the version of each master and the time of the run that made them. It is written
+    last, so a run that fails between two masters changes nothing that readers of the release see.
+    """
+
+    RECORD = T.StructType([
+        T.StructField("master", T.StringType()), T.StructField("path", T.StringType()),
+        T.StructField("run", T.TimestampNTZType()),
+    ])
+
+    def __init__(self, store: TableStore, name: str = "release"):
+        self.store = store
+        self.name = name
+
+    def _record(self) -> list:
+        return self.store.read(self.name, self.RECORD).collect()  # one row per master
+
+    def last_run(self) -> dt.datetime | None:
+        """The time of the last run whose masters were all written."""
+        return max((r["run"] for r in self._record()), default=None)
+
+    def read(self, master: str, schema: T.StructType) -> DataFrame:
+        for r in self._record():
+            if r["master"] == master:
+                return self.store.spark.read.schema(schema).parquet(r["path"])
+        return self.store.spark.createDataFrame([], schema)
+
+    def publish(self, masters: dict[str, DataFrame], run: dt.datetime) -> dict[str, DataFrame]:
+        """Write a new version of every master, then the record; masters not given keep their version."""
+        written = {name: self.store.write(name, rows) for name, rows in masters.items()}
+        paths = {r["master"]: r["path"] for r in self._record()} | {name: self.store.current_version(name) for name in masters}
+        rows = [(name, path, run) for name, path in paths.items()]
+        self.store.write(self.name, self.store.spark.createDataFrame(rows, self.RECORD).coalesce(1))
+        return written
