@@ -148,6 +148,11 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
     joined to the posted headers. With ``window`` (a predicate on line columns) the column
     ``changed`` tells whether any of the item's receivable lines satisfies it.
     """
+    return combine_elements(element_totals(lines, changed_keys, window), heads, groups)
+
+
+def element_totals(lines: DataFrame, changed_keys: DataFrame | None = None, window: Column | None = None) -> DataFrame:
+    """Totals and first line of each item's customer elements, from ledger lines alone."""
     scoped = _grain(receivable_lines(lines)).filter(
         (F.col("doccode") != config.EXCLUDED_DOCCODE)
         & ~F.col("doccode").startswith(config.EXCLUDED_DOCCODE_PREFIX)
@@ -156,7 +161,7 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         scoped = _semi_join_keys(scoped, changed_keys)
     is_open = F.col("statpay") == config.STATPAY_OPEN
     is_paid = F.col("statpay") == config.STATPAY_PAID
-    per_element = scoped.groupBy(*ITEM_GRAIN, "el5").agg(
+    return scoped.groupBy(*ITEM_GRAIN, "el5").agg(
         F.min(F.struct(*ORIGINAL_FIELDS)).alias("first"),
         F.count(F.when(is_open, 1)).alias("open_lines"),
         F.sum(F.when(is_open, F.col("valuedoc"))).alias("open_doc"),
@@ -168,6 +173,18 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         F.max(F.when(is_paid, F.col("moddate"))).alias("last_paid"),
         *([F.max(F.coalesce(window, F.lit(False))).alias("changed")] if window is not None else []),
     )
+
+
+def add_element_totals(rows: DataFrame) -> DataFrame:
+    """Element totals of parts of the lines, as those of all these lines together."""
+    sums = ("open_lines", "open_doc", "open_home", "open_dual", "pay_doc", "pay_home", "pay_dual")
+    return rows.groupBy(*ITEM_GRAIN, "el5").agg(
+        F.min("first").alias("first"), *(F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in sums),
+        F.max("last_paid").alias("last_paid"))
+
+
+def combine_elements(per_element: DataFrame, heads: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per item of the posted headers, from its elements' totals."""
     tagged = _with_group(per_element, groups)
     original = F.struct(*[F.col(f"first.{n}").alias(n) for n in ORIGINAL_FIELDS], F.col("grpcode"))
     items = tagged.groupBy(*ITEM_GRAIN).agg(
@@ -175,13 +192,14 @@ def item_aggregates(lines: DataFrame, heads: DataFrame, groups: DataFrame,
         F.sum("open_lines").alias("open_lines"),
         *[F.sum(c).alias(c) for c in ("open_doc", "open_home", "open_dual", "pay_doc", "pay_home", "pay_dual")],
         F.max("last_paid").alias("last_paid"),
-        *([F.max("changed").alias("changed")] if window is not None else []),
+        *([F.max("changed").alias("changed")] if "changed" in per_element.columns else []),
     )
     return items.join(item_headers(heads), ["cmpcode", "doccode", "docnum_t"])
 
 
-def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "document") -> DataFrame:
-    """Project item aggregates to the item layout; drop items without a usable original line.
+def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "document",
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project item aggregates to the ``keep`` columns and the item layout; drop items without a usable original line.
 
     Original amounts and the alternate currency come from the original line, whose customer also
     decides for all lines which of their amounts is the alternate one, if any.
@@ -195,6 +213,7 @@ def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "documen
     open_alt, open_norm = _views(cmp, cur, alt_flag, F.col("open_home"), F.col("open_dual"), alt_rule)
     pay_alt, pay_norm = _views(cmp, cur, alt_flag, F.col("pay_home"), F.col("pay_dual"), alt_rule)
     out = agg.select(
+        *keep,
         cmp.alias("cmpcode"),
         codes.customer_id(F.col("org.el5")).alias("custid"),
         F.col("doccode").alias("doctype"),
@@ -228,7 +247,7 @@ def item_rows(aggregates: DataFrame, cleardate: Column, alt_rule: str = "documen
         F.lit(None).cast("date").alias("k84acctdate"),
         F.lit(None).cast("date").alias("duedate"),
     )
-    return out.select(*ITEM_COLUMNS)
+    return out.select(*keep, *ITEM_COLUMNS)
 
 
 def open_items(lines: DataFrame, heads: DataFrame, groups: DataFrame, today: dt.date) -> DataFrame:
@@ -268,7 +287,7 @@ def open_and_recently_closed(lines: DataFrame, heads: DataFrame, groups: DataFra
     return item_rows(opened, F.lit(None)).unionByName(item_rows(closed, F.col("last_paid"), "dual"))
 
 
-def _settlement_rows(paylines: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
+def settlement_rows(paylines: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Pay records joined to their receivable line and header, before aggregation."""
     pay = paylines.filter((F.col("matchref") != 0) & F.col("cmpcode").isin(list(config.COMPANIES)))
     ar = receivable_lines(lines, with_status=False).select(
@@ -285,7 +304,11 @@ def _settlement_rows(paylines: DataFrame, lines: DataFrame, heads: DataFrame) ->
 def settlement_amounts(paylines: DataFrame, lines: DataFrame, heads: DataFrame,
                        doccode_name: str = "doctype") -> DataFrame:
     """Settled amounts per company, customer, document, match, payment day and currency."""
-    rows = _settlement_rows(paylines, lines, heads)
+    return settlement_sums(settlement_rows(paylines, lines, heads), doccode_name)
+
+
+def settlement_sums(rows: DataFrame, doccode_name: str = "doctype") -> DataFrame:
+    """Sums of pay records that have their line and header."""
     out = rows.groupBy(
         "cmpcode",
         codes.customer_id(F.col("el5")).alias("custid"),

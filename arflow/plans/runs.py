@@ -19,6 +19,7 @@ from arflow.schemas import SETTLEMENT_MASTER_SCHEMA, STATEMENT_MASTER_SCHEMA
 from arflow.session import cut_lineage
 from arflow.sources.store import TableStore
 from arflow.sources.tables import Sources
+from arflow.streaming import source_stream
 
 RUN_DAY = dt.date(2026, 10, 1)
 MONTH_START = dt.date(2026, 9, 1)
@@ -499,26 +500,39 @@ def statements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_stream(spark, source_dir, store, f"{store.root}/_checkpoint", glob="k84_line.parquet")
 
 
+def arriving(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A source table as a stream."""
+    return source_stream(spark, source_dir, table, glob=f"{table}.parquet")
+
+
 def settlements_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Settlement master maintained by the pay-record stream over all present records."""
+    """Settlement master maintained from streams of pay records, ledger lines and headers."""
     from arflow.streaming.settlements import settlements_stream as run_stream
 
-    s = Sources(spark, source_dir)
     store = TableStore.fresh(spark, "settlement-stream")
-    return run_stream(spark, source_dir, s.ledger_line, s.ledger_head, store, f"{store.root}/_checkpoint",
-                      glob="ledger_payline.parquet")
+    lines, heads = (arriving(spark, source_dir, table) for table in ("ledger_line", "ledger_head"))
+    return run_stream(spark, source_dir, lines, heads, store, f"{store.root}/_checkpoint", glob="ledger_payline.parquet")
 
 
 def open_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running open and paid totals per company and customer from the line stream."""
+    """Running open and paid totals per company and customer from streams of lines and headers."""
     from arflow.streaming.balances import open_balance_stream as run_stream
 
-    s = Sources(spark, source_dir)
     store = TableStore.fresh(spark, "balance-stream")
-    return run_stream(spark, source_dir, s.ledger_head, store, f"{store.root}/_checkpoint",
+    return run_stream(spark, source_dir, arriving(spark, source_dir, "ledger_head"), store, f"{store.root}/_checkpoint",
                       glob="ledger_line.parquet")
 
 
+def items_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item master maintained from streams of ledger lines and headers."""
+    from arflow.streaming.items import items_stream as run_stream
+
+    store = TableStore.fresh(spark, "item-stream")
+    groups = Sources(spark, source_dir).ledger_group
+    return run_stream(spark, source_dir, source_dir, groups, store, f"{store.root}/_checkpoint",
+                      "ledger_line.parquet", "ledger_head.parquet")
+
+
 def settlement_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settlement master keys whose amount the ledger now states differently."""
     store = TableStore.fresh(spark, "receivables")
