@@ -8,6 +8,7 @@ counted by Spark on a bounded sample of labelled texts and are small enough to t
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from arflow.llm.mixing import uniform
 from arflow.session import cut_lineage
 
+#: Numerals such as ½ and Ⅷ, which ``\w`` takes for letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; digits, signs and white space part words.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNDETERMINED = "und"
 
 
@@ -84,17 +87,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     if not languages:
         return LanguageModel((), np.zeros(0), {}, {}, np.zeros((0, 0)))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    words = cut_lineage(rows.select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n")))
+    number = (F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1).cast("string").alias("number")
+    words = cut_lineage(rows.select(number, word).groupBy("number", "word").agg(F.count("*").alias("n")))
     logs: list[np.ndarray] = []
 
     def table(counts: DataFrame, key: str, most: int) -> dict[str, int]:
         """Add smoothed log frequencies of the ``most`` keys with the highest shares; returns the rows of the keys."""
-        wide = counts.groupBy(key).pivot("lang", list(languages)).agg(F.sum("n")).na.fill(0)
-        values = [F.col(f"`{x}`") for x in languages]
+        numbers = [str(i) for i in range(len(languages))]  # names could clash with the key
+        wide = counts.groupBy(key).pivot("number", numbers).agg(F.sum("n")).na.fill(0)
+        values = [F.col(x) for x in numbers]
         sums = np.nan_to_num(np.array(wide.agg(*(F.sum(v) for v in values)).first(), dtype=float))
         shares = [v / float(max(n, 1)) for v, n in zip(values, sums, strict=True)]
         top = wide.orderBy(sum(shares[1:], shares[0]).desc(), key).limit(most).toPandas()
-        counts_of = top[list(languages)].to_numpy(dtype=float)
+        counts_of = top[numbers].to_numpy(dtype=float)
         first = sum(map(len, logs))
         logs.append(np.log((counts_of + 0.5) / (sums + 0.5 * max(len(top), 1))))
         return {k: first + i for i, k in enumerate(top[key])}
@@ -105,7 +110,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     for n in lengths:
         starts = F.sequence(F.lit(1), F.length(marked) - n + 1)
         gram = F.explode(F.transform(starts, lambda i, n=n: F.substring(marked, i, F.lit(n)))).alias("gram")
-        pieces = words.where(F.length(marked) >= n).select("lang", "n", gram)
+        pieces = words.where(F.length(marked) >= n).select("number", "n", gram)
         ngrams[n] = table(pieces, "gram", max_ngrams)
     prior = np.log(np.array([texts[x] for x in languages], dtype=float) / sum(texts.values()))
     return LanguageModel(languages, prior, known, ngrams, np.concatenate(logs))

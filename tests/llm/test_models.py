@@ -46,6 +46,15 @@ def test_rare_language_is_learned(spark):
     assert language.identify(docs.where("doc_id = 6003"), model).first().lang_pred == "bb"
 
 
+def test_numerals_are_no_letters_and_any_language_name_works(spark):
+    rng = random.Random(5)
+    names = {"word": "abcdefgh", "gram": "ijklmnop", "a`b.c": "qrstuvwx"}
+    rows = [(i, words(rng, names[lang], 20), lang) for i, lang in enumerate(list(names) * 20)] + [(900, "½ ² Ⅷ 1", "word")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
+    assert got.pop(900) == "und" and got == {i: lang for i, _, lang in rows[:-1]}
+
+
 def test_language_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
