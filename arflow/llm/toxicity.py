@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arflow.llm.mixing import uniform
 from arflow.session import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -94,7 +95,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", prior:
     if not positives:
         return ToxicityModel({}, -30.0)
     prior = float(np.clip(prior or positives / known, 1e-4, 0.9))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    draw = uniform(F.col("text"))
     part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(models)).cast("int").alias("part")
     picked = (rows.where((F.col("toxic") == 1) & (draw < max_positive / positives))
               .select(F.lit(True).alias("positive"), part, "text")
