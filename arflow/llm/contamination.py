@@ -40,10 +40,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Items as word numbers from 1 on; a window of an item is ``width`` words, or the whole of a shorter item."""
+    """Items as word numbers from 1 on; a window of an item is ``width`` words, or the whole of a shorter item.
+
+    ``ids`` names all items of each text, so that thousands of answers "yes" are searched and found as one.
+    """
 
     width: int
-    ids: list[str | None]
+    ids: list[list[str]]
     vocabulary: dict[bytes, int]
     texts: np.ndarray
     items: np.ndarray
@@ -52,7 +55,7 @@ class Benchmark:
     depths: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[str | None, str | None]], width: int) -> Benchmark:
+    def build(cls, items: list[tuple[list[str], str | None]], width: int) -> Benchmark:
         """``starts`` names the suffixes in ``texts`` that have a window left, ``depths`` its words."""
         vocabulary: dict[bytes, int] = {}
         coded = [[vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(t)] for _, t in items]
@@ -100,14 +103,15 @@ class Benchmark:
         hits = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         return np.repeat(np.arange(len(n)), n), place[order[hits]]
 
-    def matches(self, texts: list[list[bytes]]) -> list[list[dict]]:
-        """The longest verbatim matches of each text."""
+    def matches(self, texts: list[list[bytes]]) -> tuple[list[list[dict]], list[set[str]]]:
+        """The longest verbatim matches of each text, and the ids of all items found in it."""
         get = self.vocabulary.get
         sizes = np.array([len(t) + 1 for t in texts])
         begins = np.cumsum(sizes) - sizes
         line = np.fromiter((get(w, 0) for t in texts for w in (*t, b"")), dtype=np.int64, count=int(sizes.sum()))
         suffix, place = self.occurrences(line)
         found: list[list[dict]] = [[] for _ in texts]
+        names: list[set[str]] = [set() for _ in texts]
         if len(place):
             start = self.starts[suffix]
             item, offset = self.items[start], self.offsets[start]
@@ -119,8 +123,11 @@ class Benchmark:
             doc = np.searchsorted(begins, place[heads], side="right") - 1
             length = place[tails] + depth[tails] - place[heads]
             for d, i, o, p, n in zip(doc, item[heads], offset[heads], place[heads] - begins[doc], length, strict=True):
-                found[d].append({"item_id": self.ids[i], "item_start": int(o), "doc_start": int(p), "n_words": int(n)})
-        return found
+                first = self.ids[i][0] if self.ids[i] else None
+                found[d].append({"item_id": first, "item_start": int(o), "doc_start": int(p), "n_words": int(n)})
+            for d, i in set(zip(doc.tolist(), item[heads].tolist(), strict=True)):
+                names[d].update(self.ids[i])
+        return found, names
 
 
 def covered(matches: list[dict]) -> int:
@@ -140,15 +147,17 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, width: int = 13, max_bloc
     A hit word lies in an occurrence of a window of an item; ``items`` are the ids of the items found, as sorted
     text. Items travel to the tasks in blocks of at most about ``max_block`` bytes; a larger benchmark takes
     one pass over the documents for each block. Null and empty texts have no words; an item without an id counts
-    for n_hit alone.
+    for n_hit alone. Of items with the same text, ``items`` holds all and ``matches`` the first.
     """
     items = benchmark.select(benchmark[item_id].cast("string").alias("id"), benchmark[item_text].alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / max_block))
-    rows = docs.select(*(docs[c] for c in keep), docs[text].alias("_text"), F.array().cast(MATCHES).alias("_found"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
+    rows = docs.select(*(docs[c] for c in keep), docs[text].alias("_text"), F.array().cast(MATCHES).alias("_found"),
+                       F.array().cast("array<string>").alias("_names"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-3])
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).groupBy("text").agg(
+            F.sort_array(F.collect_set("id")).alias("ids")).select("ids", "text").collect()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
 
         def search(batches: Iterator[pd.DataFrame], shared=shared, last=block == blocks - 1) -> Iterator[pd.DataFrame]:
@@ -157,19 +166,19 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, width: int = 13, max_bloc
                 ends = np.cumsum([len(t or "") for t in batch["_text"]]) // 4_000_000
                 for _, some in batch.groupby(ends, sort=False):
                     texts = [words_of(t) for t in some["_text"]]
-                    found = [[dict(m) for m in old] + new for old, new in zip(
-                        ([m if isinstance(m, dict) else m.asDict() for m in x] for x in some["_found"]),
-                        block.matches(texts), strict=True)]
-                    out = some.drop(columns=["_text", "_found"])
+                    new, names = block.matches(texts)
+                    found = [[m if isinstance(m, dict) else m.asDict() for m in old] + x
+                             for old, x in zip(some["_found"], new, strict=True)]
+                    names = [sorted(x.union(old)) for old, x in zip(some["_names"], names, strict=True)]
+                    out = some.drop(columns=["_text", "_found", "_names"])
                     if not last:
-                        yield out.assign(_text=some["_text"], _found=found)
+                        yield out.assign(_text=some["_text"], _found=found, _names=names)
                         continue
-                    names = [sorted({m["item_id"] for m in x if m["item_id"] is not None}) for x in found]
                     yield out.assign(n_words=[len(t) for t in texts], n_hit=[covered(x) for x in found],
                                      items=names, matches=found)
 
         added = (f"n_words long, n_hit long, items array<string>, matches {MATCHES}" if block == blocks - 1
-                 else f"_text string, _found {MATCHES}")
+                 else f"_text string, _found {MATCHES}, _names array<string>")
         rows = rows.mapInPandas(search, f"{fields}, {added}")
     return rows
 
