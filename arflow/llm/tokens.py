@@ -8,8 +8,11 @@ of their ids or of a column given when it was written.
 
 from __future__ import annotations
 
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -25,34 +28,61 @@ BLOCK_SCHEMA = ("shard int, block int, n_tokens long, id_bytes int, ids binary,
 DOCUMENT_SCHEMA = "shard int, block int, doc_id long, start_in_block long, n_tokens long, ids_crc32 long"
 
 
+def worker_memory() -> dict:
+    """What the tasks of one Python worker share; functions sent with a job bring new globals for each task."""
+    return vars(sys.modules.setdefault("_arflow_worker_memory", ModuleType("_arflow_worker_memory")))
+
+
 class WordIds(dict):
-    """The ids of each word as bytes, remembered for up to ``limit`` words."""
+    """The ids of each word as bytes; of more than ``limit`` words, those not met for longest are forgotten."""
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str, limit: int = 500_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, dtype: str, limit: int = 1_200_000) -> None:
         super().__init__()
-        self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
+        self.tokenizer, self.dtype, self.form, self.limit = tokenizer, dtype, "H" if dtype == "<u2" else "I", limit
+        self.earlier: dict[bytes, bytes] = {}
+
+    @classmethod
+    def of_worker(cls, vocabulary: str, dtype: str) -> WordIds:
+        """The words that this worker has met with the tokenizer, in this and earlier tasks."""
+        memory, key = worker_memory(), (vocabulary, dtype)
+        if memory.get("key") != key:
+            memory.update(key=key, words=cls(Tokenizer.from_str(vocabulary), dtype))
+        return memory["words"]
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Add the words of these texts; most words' case and final stop or comma cost no call of their own.
 
         Case goes early only in ASCII words, as small letters can join marks that capitals can't, and not beside
         ``<|``, which may begin a special token. A stop or comma is cut off only after an ASCII letter or digit:
-        other letters may end in a mark once normalized, which forms one piece with the stop.
+        other letters may end in a mark once normalized, which forms one piece with the stop. Small ASCII letters
+        alone are one piece as they stand and go straight to the model.
         """
-        if len(self) > self.limit:
+        if len(self) > self.limit // 2:
+            self.earlier = dict(self)
             self.clear()
         new = set().union(*texts).difference(self)
+        again = self.earlier.keys() & new
+        self.update((word, self.earlier[word]) for word in again)
+        new -= again
         parts = {}
         for word in new:
             plain = word.lower() if word.isascii() and b"<|" not in word else word
             core = plain[:-1] if plain[-1:] in (b".", b",") and plain[-2:-1].isalnum() else plain
-            parts[word] = core, plain[len(core):]
-        cores = list({part for pair in parts.values() for part in pair if part and part not in self})
-        if cores:
-            coded = self.tokenizer.encode([c.decode() for c in cores], is_pretokenized=True, add_special_tokens=False)
+            if core != word:
+                parts[word] = core, plain[len(core):]
+        cores = new.difference(parts).union(part for pair in parts.values() for part in pair if part and part not in self)
+        tokenize = self.tokenizer.model.tokenize
+        rest = []
+        for core in cores:
+            if core.isalpha():  # small ASCII letters
+                self[core] = array(self.form, [token.id for token in tokenize(core.decode())]).tobytes()
+            else:
+                rest.append(core)
+        if rest:
+            coded = self.tokenizer.encode([c.decode() for c in rest], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, dtype=self.dtype)
-            cuts = np.searchsorted(np.array(coded.word_ids), np.arange(len(cores) + 1))
-            self.update((c, ids[i:j].tobytes()) for c, i, j in zip(cores, cuts[:-1], cuts[1:], strict=True))
+            cuts = np.searchsorted(np.array(coded.word_ids), np.arange(len(rest) + 1))
+            self.update((c, ids[i:j].tobytes()) for c, i, j in zip(rest, cuts[:-1], cuts[1:], strict=True))
         for word, (core, tail) in parts.items():
             self[word] = self[core] + self[tail] if tail else self[core]
 
@@ -84,13 +114,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+        vocabulary = f.read()
+    shared = spark.sparkContext.broadcast(vocabulary)
+    size = max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1)
+    dtype = "<u2" if size <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        dtype = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         width, shard = int(dtype[-1]), TaskContext.get().partitionId()
-        words, end = WordIds(tokenizer, dtype), np.array([end_id], dtype=dtype).tobytes()
+        words, end = WordIds.of_worker(shared.value, dtype), np.array([end_id], dtype=dtype).tobytes()
         parts: list[bytes] = []
         names: list[int | None] = []
         ends: list[int] = []
@@ -108,7 +139,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 words.learn(split)
                 coded = [b"".join(map(words.__getitem__, x)) for x in split]
             else:
-                coded = [np.array(tokenizer.encode(body, add_special_tokens=False).ids, dtype=dtype).tobytes()
+                coded = [np.array(words.tokenizer.encode(body, add_special_tokens=False).ids, dtype=dtype).tobytes()
                          for body in texts]
             for name, ids in zip(found, coded, strict=True):
                 parts += ids, end

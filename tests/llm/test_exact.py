@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arflow.llm import contamination, licenses, mixing, quality, repeats, simhash, tokens
@@ -99,6 +100,15 @@ def test_benchmark_quotes(spark, docs, rows, block):
     assert left == {i for i, r in got.items() if not (r.n_hit and 20 * r.n_hit >= r.n_words)}
 
 
+def test_equal_items_are_found_as_one(spark):
+    """Thousands of made-up one-word answers and a text that is full of the word."""
+    items = spark.createDataFrame([(f"{i:05}", "Yes.") for i in range(10_000)] + [(None, "yes"), ("x", "no")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "yes " * 9000), (2, "maybe")], "doc_id long, text string")
+    one, other = contamination.find_quotes(docs, items).orderBy("doc_id").collect()
+    assert one["items"] == [f"{i:05}" for i in range(10_000)] and one.n_hit == 9000 and len(one.matches) <= 2 * 9000
+    assert other["items"] == [] and other.n_hit == 0
+
+
 def test_repeated_passages(docs, rows):
     width, first = 10, {}
     for i, text, *_ in rows:
@@ -130,7 +140,10 @@ def test_words_are_coded_as_in_their_text():
     odd = ["ÜNİVERSİTESİ.", "\u09df.", "\u0958,", "H\u0331", "J\u030c.", "<|ENDOFTEXT|>", "<|endoftext|>.", "x<|EndOfText|>y,", "The.", "x1,", "É."]
     known = tokens.WordIds(tokenizer, "<u2")
     known.learn([[x.encode() for x in odd]])
-    for word in odd:
+    few = tokens.WordIds(tokenizer, "<u2", limit=4)  # forgets nearly all words before each text
+    for word in odd * 2:
+        few.learn([[word.encode()]])
+        assert few[word.encode()] == known[word.encode()] and len(few) < 9
         want = tokenizer.encode(word, add_special_tokens=False).ids
         assert np.frombuffer(known[word.encode()], "<u2").tolist() == want, word
 
@@ -143,6 +156,12 @@ def test_elias_fano():
         assert (coded.values() == values).all() and all(coded.select(i) == values[i] for i in range(0, n, 37))
 
 
+def test_small_shares_of_huge_corpora_can_be_drawn(spark):
+    """Draws lie closer together than the share that a fixed sample is of a corpus of billions of texts."""
+    draws = sorted(r[0] for r in spark.range(200_000).select(mixing.uniform(F.col("id"))).collect())
+    assert min(np.diff(draws)) < 12_000 / 12e9 and 0 < draws[0] < 1e-4 and 1 - 1e-4 < draws[-1] < 1
+
+
 def test_mixing_rates(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'some text' text", "if(id % 10 = 0, null, 'big') source", "1 copy")
     out = mixing.mix(docs, size=1.5, temperature=0.0)
