@@ -39,19 +39,10 @@ def feed_text(value: Column | str, trim: bool = True, separator: str = "|", one_
     return F.replace(c, F.lit(separator), F.lit(" "))
 
 
-def date_text(value: Column | str, mask: str) -> Column:
-    return F.date_format(_col(value), mask)
-
-
 def null_as_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
-def concat_key(*cols: Column | str) -> Column:
-    """Separator-free concatenation; NULL parts contribute nothing."""
-    return F.concat_ws("", *[_col(c) for c in cols])
-
-
 def capture(value: Column | str, pattern: str, group: int = 1) -> Column:
     """One regex group, NULL when the pattern does not match."""
     c = _col(value)

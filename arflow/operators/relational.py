@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,3 @@ def route(df: DataFrame, column: str | Column, cases: Sequence[object]) -> dict[
     out: dict[object, DataFrame] = {case: df.filter(c == F.lit(case)) for case in cases}
     out[None] = df.filter(~F.coalesce(c.isin(list(cases)), F.lit(False)))
     return out
-
-
-def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name (UNION ALL)."""
-    parts = list(dfs)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result

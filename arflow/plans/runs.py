@@ -198,6 +198,11 @@ def parse_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     return stm.parse_statements(Sources(spark, source_dir).k84_line)
 
 
+def validate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Faults of the delivered statement files."""
+    return stm.validate_statements(Sources(spark, source_dir).k84_line)
+
+
 FIRST_STATEMENT_RUN = (dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 5, 0, 0))
 SECOND_STATEMENT_RUN = (RUN_DAY, dt.datetime(2026, 10, 1, 5, 0, 0))
 

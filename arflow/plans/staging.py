@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from arflow.schemas import SOURCE_SCHEMAS
+from arflow.session import cut_lineage
+from arflow.sources.tables import conform
 
 STAGED_COLUMNS = [
     "cmpcode", "doccode", "docnum", "doclinenum", "el1", "el5", "matchlevel", "statpay",
@@ -14,13 +17,6 @@ STAGED_COLUMNS = [
 HEADER_KEY = ["_k_cmp", "_k_code", "_k_num"]
 
 
-def _trim_strings(df: DataFrame) -> DataFrame:
-    return df.select(*[
-        F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFrame]:
     """Stage lines that have exactly one header and a numeric document number.
 
@@ -36,7 +32,7 @@ def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFra
         F.any_value(F.trim("curdoc")).alias("curdoc"),
         F.any_value("status").alias("status"),
     )
-    keyed = _trim_strings(lines).withColumns({
+    keyed = conform(lines, SOURCE_SCHEMAS["ledger_line"]).withColumns({
         "_k_cmp": F.col("cmpcode"), "_k_code": F.col("doccode"), "_k_num": F.col("docnum"),
     })
     joined = keyed.join(header_stats, HEADER_KEY, "left")
@@ -46,7 +42,7 @@ def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFra
         .when(F.col("_headers") > 1, F.lit("many_headers"))
         .when(number.isNull(), F.lit("bad_docnum"))
     )
-    tagged = joined.withColumn("reason", reason).withColumn("docnum_n", number)
+    tagged = cut_lineage(joined.withColumn("reason", reason).withColumn("docnum_n", number))  # read for both results
     good = tagged.filter(F.col("reason").isNull()).withColumn("docnum", F.col("docnum_n")).select(*STAGED_COLUMNS)
     bad = tagged.filter(F.col("reason").isNotNull()).select(
         "cmpcode", "doccode", "docnum", "doclinenum", "reason"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arflow import config
 from arflow.functions.codes import digits_to_int
 from arflow.functions.dates import add_months_ts, as_datetime, timestamp, yyyymmdd_to_timestamp
+from arflow.functions.text import capture
 from arflow.operators import merge
 from arflow.schemas import STATEMENT_KEY, STATEMENT_MASTER_COLUMNS
 
@@ -25,7 +26,7 @@ DETAIL_FIELDS = {"xactid": (44, 9)}
 
 def file_name(path: Column) -> Column:
     """The text after the last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return capture(path, r"([^/]*)$")
 
 
 def expected_name(acctdate: Column) -> Column:
@@ -86,34 +87,67 @@ def statements_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFr
     return _files_for_dates(lines, spine, None)
 
 
-def parse_statements(lines: DataFrame) -> DataFrame:
-    """One record per detail line of every file that has a header.
+def file_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per file its ``headers`` (how many) and the last one's fields; and all detail lines with their text.
 
-    Lines are trimmed and blank ones skipped; the record code is the first 4 characters. The
-    file's header is its last header line; its dates are yyyyMMdd and its security id an integer.
+    Lines are trimmed and blank ones skipped; the record code is the first 4 characters. A header's dates are
+    yyyyMMdd and its security id an integer.
     """
     trimmed = lines.select("file_path", "line_no", F.trim("line").alias("text")).filter(F.col("text") != "")
     code = F.substring("text", 1, 4)
+    header = F.col("header")
     headers = (
         trimmed.filter(code == config.STATEMENT_HEADER_CODE)
         .groupBy("file_path")
-        .agg(F.max_by("text", "line_no").alias("header"))
-    )
-    header = F.col("header")
-    headers = headers.select(
-        "file_path",
-        yyyymmdd_to_timestamp(F.substring(header, *HEADER_FIELDS["rptdate"])).alias("rptdate"),
-        yyyymmdd_to_timestamp(F.substring(header, *HEADER_FIELDS["acctdate"])).alias("acctdate"),
-        digits_to_int(F.substring(header, *HEADER_FIELDS["secid"])).alias("secid"),
+        .agg(F.count("*").alias("headers"), F.max_by("text", "line_no").alias("header"))
+        .select(
+            "file_path", "headers",
+            yyyymmdd_to_timestamp(F.substring(header, *HEADER_FIELDS["rptdate"])).alias("rptdate"),
+            yyyymmdd_to_timestamp(F.substring(header, *HEADER_FIELDS["acctdate"])).alias("acctdate"),
+            digits_to_int(F.substring(header, *HEADER_FIELDS["secid"])).alias("secid"),
+        )
     )
     details = trimmed.filter(code == config.STATEMENT_DETAIL_CODE).select(
-        "file_path", "line_no", F.substring("text", *DETAIL_FIELDS["xactid"]).alias("xactid")
+        "file_path", "line_no", F.substring("text", *DETAIL_FIELDS["xactid"]).alias("xactid"), "text"
     )
+    return headers, details
+
+
+def parse_statements(lines: DataFrame) -> DataFrame:
+    """One record per detail line of every file that has a header; a file's last header counts."""
+    headers, details = file_records(lines)
     return details.join(headers, "file_path").select(
         "file_path", "line_no", "xactid", "rptdate", "acctdate", "secid"
     )
 
 
+def validate_statements(lines: DataFrame) -> DataFrame:
+    """Faults of delivered files before they are loaded, one row per finding.
+
+    Files: ``no_header`` (details without one), ``many_headers``, ``bad_header`` (an unreadable date or security id);
+    their line number is 0. Details: ``short_detail`` (the transaction id is cut off), ``repeated`` (the transaction came
+    before) and ``date_changed`` (it came before under another accounting date, given as ``first_acctdate``).
+    """
+    headers, details = file_records(lines)
+    of_files = headers.join(details.select("file_path").distinct().withColumn("details", F.lit(True)), "file_path", "full_outer")
+    unreadable = F.col("rptdate").isNull() | F.col("acctdate").isNull() | F.col("secid").isNull()
+    faults = {"no_header": F.col("headers").isNull(), "many_headers": F.col("headers") > 1,
+              "bad_header": F.col("headers").isNotNull() & unreadable}
+    found = F.filter(F.array(*(F.when(fault, F.lit(name)) for name, fault in faults.items())), lambda x: x.isNotNull())
+    files = of_files.select("file_path", F.lit(0).alias("line_no"), F.explode(found).alias("finding"))
+
+    full = F.length("text") >= sum(DETAIL_FIELDS["xactid"]) - 1
+    short = details.where(~full).select("file_path", "line_no", F.lit("short_detail").alias("finding"))
+    records = details.where(full).join(headers, "file_path").where("secid IS NOT NULL AND acctdate IS NOT NULL")
+    place = F.struct("acctdate", "file_path", "line_no")
+    firsts = records.groupBy("secid", "xactid").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    again = records.join(firsts, ["secid", "xactid"]).where(place > F.col("first")).select(
+        "file_path", "line_no",
+        F.when(F.col("acctdate") == F.col("first.acctdate"), "repeated").otherwise("date_changed").alias("finding"),
+        "secid", "xactid", "acctdate", F.col("first.acctdate").alias("first_acctdate"))
+    return again.unionByName(files.unionByName(short), allowMissingColumns=True)
+
+
 def statement_records(parsed: DataFrame) -> DataFrame:
     """Loadable records: non-empty transaction id with a security id and accounting date."""
     return parsed.filter(

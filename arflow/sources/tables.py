@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,19 +48,6 @@ def conform(df: DataFrame, schema: T.StructType, trim_strings: bool = True) -> D
     return df.select(*out)
 
 
-def union_extracts(dfs: Iterable[DataFrame], schema: T.StructType) -> DataFrame:
-    """Stack result sets by column position into one typed, trimmed DataFrame."""
-    parts = []
-    names = schema.fieldNames()
-    for df in dfs:
-        positional = df.select(*df.columns[: len(names)]).toDF(*names[: len(df.columns)])
-        parts.append(conform(positional, schema))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def read_id_list(spark: SparkSession, path: str, column: str = "custid") -> DataFrame:
     """A one-column list of ids from a text file, trimmed, blank lines skipped."""
     ids = spark.read.text(path).select(F.trim("value").alias(column))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arflow.operators.running import running
 from arflow.operators.similar import plain_words, similar_texts
-from arflow.plans import analytics, balances, cash, customers, history
+from arflow.plans import analytics, balances, cash, customers, history, receivables
 
 D = Decimal
 LINE = ("cmpcode string, doccode string, docnum string, doclinenum int, el1 string, el5 string, matchlevel int, statpay int, "
@@ -161,6 +161,21 @@ def test_account_statements(spark, ledger, many_parts):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_the_original_line_decides_the_alternate_amounts(spark):
+    """A made-up invoice for customers of different currency groups: only the first line's customer has an alternate view."""
+    when = dt.datetime(2026, 9, 1)
+    refs = ", ref1 string, ref2 string, ref3 string, ref4 string, ref5 string, descr string"
+    lines = [("C165", "SALE-INV-CDN", "7", n, "112111", code, 5, status, D(home), D(home), D(dual), when, *[None] * 6)
+             for n, code, status, home, dual in [(1, "CLO1", 84, 100, 70), (2, "CLO2", 84, 10, 7), (3, "CLO2", 89, 5, 3)]]
+    line_table = spark.createDataFrame(lines, LINE + refs)
+    groups = spark.createDataFrame([("C165", "CLO1", "USE"), ("C165", "CLO2", "CAD")], "cmpcode string, code string, grpcode string")
+    for currency, home_rule in (("CAD", (D(77), D(3))), ("USD", (D(110), D(5)))):
+        heads = spark.createDataFrame([("C165", "SALE-INV-CDN", "7", when.date(), when, currency, 78)], HEAD)
+        for rule, want in (("document", home_rule), ("dual", (D(77), D(3)))):
+            [item] = receivables.changed_items(line_table, heads, groups, when.date(), 0, None, rule).collect()
+            assert (item.openval_alt, item.payval_alt) == want
+
+
 def test_reconciliation_keeps_customers_of_one_side(spark):
     items = spark.createDataFrame([("a", D(5)), ("a", None), (None, D(2)), ("i ", None)], "custid string, openval_norm decimal(20,2)")
     booked = spark.createDataFrame([("a", D(3)), ("A", D(1)), (None, None)], "custid string, balance decimal(20,2)")

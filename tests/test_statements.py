@@ -52,6 +52,27 @@ def test_parse_rules(spark):
     ]
 
 
+def test_faults_of_delivered_files(spark):
+    bad = header(acct="2026XX01")
+    files = [
+        ("/a", MOD, [header(), detail("000000001"), detail("000000002"), "AK20 short", detail("000000001")]),
+        ("/b", MOD, [detail("000000001"), header(), "", "ZZ99", header(acct="20260831")]),
+        ("/c", MOD, [detail("000000001"), "AK20"]),
+        ("/d", MOD, [bad, bad, detail("000000001")]),
+        ("/e", MOD, ["ZZ99"]),
+        ("/f", MOD, [header(sec="00043"), "  " + detail("000000001")]),
+    ]
+    got = {tuple(r) for r in stm.validate_statements(_lines(spark, files)).collect()}
+    first, later = dt.datetime(2026, 8, 31), dt.datetime(2026, 9, 1)
+    none = (None,) * 4
+    assert got == {
+        ("/a", 2, "date_changed", 42, "000000001", later, first), ("/a", 5, "date_changed", 42, "000000001", later, first),
+        ("/a", 4, "short_detail", *none), ("/b", 0, "many_headers", *none), ("/c", 0, "no_header", *none),
+        ("/c", 2, "short_detail", *none), ("/d", 0, "many_headers", *none), ("/d", 0, "bad_header", *none)}
+    again = stm.validate_statements(_lines(spark, [("/a", MOD, [header(), detail("1" * 9), detail("1" * 9)])])).collect()
+    assert [tuple(r) for r in again] == [("/a", 3, "repeated", 42, "1" * 9, later, later)]
+
+
 def test_pending_files_skip_stale_copies(spark):
     fresh = dt.datetime(2026, 9, 28)
     stale = dt.datetime(2025, 9, 28)
