@@ -8,7 +8,6 @@ counted by Spark on a bounded sample of labelled texts and are small enough to t
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +19,19 @@ from pyspark.sql import functions as F
 from arflow.llm.mixing import uniform
 from arflow.session import cut_lineage
 
-#: Numerals such as ½ and Ⅷ, which ``\w`` takes for letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-#: Runs of letters; digits, signs and white space part words.
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+#: Runs of letters; digits, signs and white space part words. Numerals such as ½ pass for letters here.
+WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in small letters."""
+    found = WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def grams(word: str, n: int) -> list[str]:
     """The n-grams of a word with its ends marked; a shorter word has none."""
     marked = f"<{word}>"
@@ -55,7 +60,7 @@ class LanguageModel:
 
     def predict(self, text: str | None, seen: dict[str, np.ndarray]) -> tuple[str, float]:
         """The likeliest language and its probability; ``seen`` remembers words between calls."""
-        found = WORD.findall((text or "").lower())
+        found = words_of(text or "")
         if not found or not self.languages:
             return UNDETERMINED, 0.0
         for word in set(found).difference(seen):
