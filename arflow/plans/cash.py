@@ -1,11 +1,14 @@
-"""Applying cash: which open credits of a customer settle which of its open debits."""
+"""Cash: which open credits of a customer settle which of its open debits, and what comes in over the next weeks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arflow.operators.running import running
+from arflow.session import cut_lineage
 
 ACCOUNT = ["cmpcode", "custid", "doccurr"]
 
@@ -36,3 +39,41 @@ def credit_allocation(items: DataFrame) -> DataFrame:
         *ACCOUNT, F.col("credit.doctype").alias("credit_doctype"), F.col("credit.docnum").alias("credit_docnum"),
         F.col("debit.doctype").alias("debit_doctype"), F.col("debit.docnum").alias("debit_docnum"),
         applied.cast("decimal(30,2)").alias("applied"))
+
+
+def cash_forecast(open_items: DataFrame, closed_items: DataFrame, today: dt.date, weeks: int = 13,
+                  least_closed: int = 20) -> DataFrame:
+    """Expected receipts per company and currency for each of the next ``weeks`` weeks.
+
+    How long items stay unpaid is estimated by the product-limit method, which also learns from items that are still
+    open: on each day after the document date, a share of the items not yet paid by then is paid. Customers with
+    ``least_closed`` closed items are judged by their own items, all others by those of the whole company.
+
+    Items are first summed up by age, so a customer or company is no larger than its number of days.
+    """
+    ages = open_items.select("cmpcode", "custid", "doccurr", F.datediff(F.lit(today), "docdate").alias("day"),
+                             F.lit(0).alias("closed"), F.lit(1).alias("open"), F.col("openval_doc").alias("amount"))
+    delays = closed_items.select("cmpcode", "custid", F.datediff(F.to_date("cleardate"), "docdate").alias("day"),
+                                 F.lit(1).alias("closed"), F.lit(0).alias("open"))
+    days = cut_lineage(ages.unionByName(delays, allowMissingColumns=True).groupBy("cmpcode", "custid", "doccurr", "day").agg(
+        F.sum("closed").alias("closed"), F.sum("open").alias("open"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(30,2)").alias("amount")))
+    known = F.sum("closed").over(Window.partitionBy("cmpcode", "custid")) >= least_closed
+    days = days.withColumn("pool", F.when(known, F.struct("custid")))  # null: the whole company
+
+    pools = F.explode(F.when(F.col("pool").isNull(), F.array("pool")).otherwise(F.array("pool", F.lit(None))))
+    by_day = days.select("cmpcode", pools.alias("pool"), "day", "closed", "open").groupBy("cmpcode", "pool", "day").agg(
+        F.sum("closed").alias("closed"), F.sum("open").alias("open"))
+    pool = Window.partitionBy("cmpcode", "pool")
+    unpaid = F.sum(F.col("closed") + F.col("open")).over(pool.orderBy(F.desc("day"))) - F.col("open")
+    stays = by_day.withColumn("stays", F.when(F.col("closed") > 0, 1 - F.col("closed") / unpaid).otherwise(1.0))
+    left = [F.coalesce(F.product("stays").over(pool.orderBy("day").rangeBetween(Window.unboundedPreceding, 7 * week - 1)), F.lit(1.0))
+            for week in range(weeks + 1)]
+    chances = stays.select("cmpcode", "pool", "day", "open", F.array(*left).alias("left")).where("open > 0").select(
+        F.col("cmpcode").alias("_cmpcode"), F.col("pool").alias("_pool"), F.col("day").alias("_day"),
+        F.posexplode(F.transform(F.slice("left", 2, weeks), lambda x, i: (F.get("left", i) - x) / F.get("left", F.lit(0)))).alias("week", "chance"))
+
+    same = (F.col("cmpcode") == F.col("_cmpcode")) & F.col("pool").eqNullSafe(F.col("_pool")) & (F.col("day") == F.col("_day"))
+    return days.where("open > 0").join(chances, same).groupBy(
+        "cmpcode", "doccurr", F.date_add(F.lit(today), F.col("week") * 7).alias("week_start")).agg(
+        F.sum(F.col("amount").cast("double") * F.col("chance")).alias("expected"))

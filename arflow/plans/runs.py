@@ -23,6 +23,7 @@ from arflow.streaming import source_stream
 
 RUN_DAY = dt.date(2026, 10, 1)
 MONTH_START = dt.date(2026, 9, 1)
+PAYMENT_HISTORY_START = dt.date(2025, 1, 1)
 
 
 def currency_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,9 +441,7 @@ def retain_snapshots(spark: SparkSession, source_dir: str, today: dt.date = RUN_
 
 def payment_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th-percentile days to clear, per company and clearing month."""
-    s = Sources(spark, source_dir)
-    closed = rcv.closed_items(s.ledger_line, s.ledger_head, s.ledger_group, dt.date(2025, 1, 1), -1, RUN_DAY)
-    return analytics.payment_delay_quantiles(closed)
+    return analytics.payment_delay_quantiles(closed_items(spark, source_dir, PAYMENT_HISTORY_START, -1))
 
 
 def distinct_payers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,6 +459,12 @@ def credit_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return cash.credit_allocation(open_items(spark, source_dir))
 
 
+def cash_forecast(spark: SparkSession, source_dir: str, today: dt.date = RUN_DAY) -> DataFrame:
+    """Expected receipts per company and currency for the next 13 weeks, from how long customers took to pay so far."""
+    closed = closed_items(spark, source_dir, PAYMENT_HISTORY_START, -1, today)
+    return cash.cash_forecast(open_items(spark, source_dir, today), closed, today)
+
+
 def balance_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open items of every customer against its general-ledger balance."""
     return analytics.balance_reconciliation(open_items(spark, source_dir), net_balances(spark, source_dir))

@@ -80,6 +80,39 @@ def test_credits_settle_the_oldest_debits(spark, many_parts):
     assert len(want) > 100 and got == sorted(map(str, frame.collect()))
 
 
+def test_cash_forecast_counts_open_items_as_unpaid_so_far(spark, many_parts):
+    rng = random.Random(5)
+    today = dt.date(2026, 10, 1)
+    owners = [("C165", "hot")] * 6 + [("C165", "few"), ("C165", None), ("C310", "hot"), ("C310", "few")]
+    closed, still_open = [], [("C900", "no history", None, today, D(5))]
+    for _ in range(260):
+        issued = today - dt.timedelta(rng.randrange(-3, 120))
+        closed.append((*rng.choice(owners), issued, dt.datetime.combine(issued, dt.time(9)) + dt.timedelta(rng.randrange(-2, 90))))
+        still_open.append((*rng.choice(owners), rng.choice(["CAD", None]), issued, rng.choice([None, D(rng.randrange(-900, 9000))])))
+    got = cash.cash_forecast(
+        spark.createDataFrame(still_open, "cmpcode string, custid string, doccurr string, docdate date, openval_doc decimal(20,2)"),
+        spark.createDataFrame(closed, "cmpcode string, custid string, docdate date, cleardate timestamp_ntz"), today).collect()
+
+    want = defaultdict(float)
+    for cmpcode, custid, doccurr, issued, amount in still_open:
+        own = sum(c[:2] == (cmpcode, custid) for c in closed) >= 20
+        delays = [(c[3].date() - c[2]).days for c in closed if c[0] == cmpcode and (not own or c[1] == custid)]
+        ages = [(today - i[3]).days for i in still_open if i[0] == cmpcode and (not own or i[1] == custid)]
+
+        def unpaid(n, delays=delays, ages=ages):
+            left = 1.0
+            for u in {d for d in delays if d < n}:
+                left *= 1 - delays.count(u) / (sum(d >= u for d in delays) + sum(a > u for a in ages))
+            return left
+
+        age = (today - issued).days
+        for week in range(13):
+            chance = (unpaid(age + 7 * week) - unpaid(age + 7 * week + 7)) / unpaid(age)
+            want[cmpcode, doccurr, today + dt.timedelta(7 * week)] += float(amount or 0) * chance
+    assert len(got) == len(want) == 5 * 13
+    assert {(r.cmpcode, r.doccurr, r.week_start): r.expected for r in got} == pytest.approx(want, abs=1e-6)
+
+
 @pytest.fixture(scope="module")
 def ledger(spark):
     """Made-up lines and headers over ninety days; one customer has most of them."""
