@@ -76,6 +76,18 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def close_comments(text: Column) -> Column:
+    """``text`` with the signs that open a comment taken out where none closes it.
+
+    The search for comments would otherwise read on to the end of the text from each of them.
+    """
+    for sign, end in (("/*", "*/"), ("<!--", "-->")):
+        rest = F.substring_index(text, end, -1)
+        text = F.when(F.contains(rest, F.lit(sign)), F.concat(
+            F.left(text, F.length(text) - F.length(rest)), F.replace(rest, F.lit(sign), F.lit(sign[0] + " ")))).otherwise(text)
+    return text
+
+
 def score_notices(notices: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least: float = 0.6) -> DataFrame:
     """``notice``, ``license`` and ``score`` of each distinct notice that is similar enough to a template."""
@@ -116,7 +128,7 @@ def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = TEM
                         F.xxhash64(files[path], files[text]).alias("_row"))
     lines = F.explode(F.filter(F.split("_text", "\n"), lambda x: x.rlike(NOTICE)))
     notices = cut_lineage(rows.select("path", "_row", lines.alias("line")).select("path", "_row", F.trim("line").alias("notice")))
-    blocks = F.filter(F.regexp_extract_all("_text", F.lit(BLOCK), F.lit(0)), lambda x: x.rlike(NOTICE))
+    blocks = F.filter(F.regexp_extract_all(close_comments(F.col("_text")), F.lit(BLOCK), F.lit(0)), lambda x: x.rlike(NOTICE))
     wholes = F.explode(F.when(name.rlike(LICENCE_FILE), F.array("_text")).otherwise(blocks)).alias("notice")
     wholes = cut_lineage(rows.where(F.col("_text").rlike(NOTICE)).select("path", "_row", wholes))
     scored = cut_lineage(score_notices(notices, templates, least))
