@@ -37,17 +37,27 @@ RULES = (
 )
 
 #: Positions of 3-word windows are packed into the low ``bits`` bits below their hash, so that sorting plain
-#: longs brings equal windows together. For a text of n words that leaves 64 - log2(n) bits of hash: at 20,000
-#: words one text in a million would count a window too many.
+#: longs brings equal windows together. That leaves 64 - ``bits`` bits of hash, enough for up to ``packed_words`` words.
+PACKED_WORDS = 50_000
 WINDOW_KEYS = """
-if(n_words < 3, cast(array() as array<bigint>), sort_array(transform(sequence(0, n_words - 3),
+if(n_words < 3 OR n_words > {packed_words}, cast(array() as array<bigint>), sort_array(transform(sequence(0, n_words - 3),
    i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | i)))
 """
-#: A window's key and the next one in order differ in their low bits only where both windows are equal.
+#: Longer texts keep the full hash beside the position, which takes more time and memory.
+LONG_WINDOW_KEYS = """
+if(n_words < 3 OR n_words <= {packed_words}, cast(array() as array<struct<hash: bigint, place: bigint>>),
+   sort_array(transform(sequence(0, n_words - 3),
+   i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place))))
+"""
+#: A packed key and the next one in order differ in their low bits only where both windows are equal.
 REPEATED_STARTS = """
-if(n_words < 4, cast(array() as array<bigint>), sort_array(array_distinct(flatten(transform(
+CASE WHEN size(window_keys) > 1 THEN sort_array(array_distinct(flatten(transform(
   filter(sequence(0, size(window_keys) - 2), i -> (window_keys[i] ^ window_keys[i + 1]) BETWEEN 0 AND low),
-  i -> array(window_keys[i] & low, window_keys[i + 1] & low))))))
+  i -> array(window_keys[i] & low, window_keys[i + 1] & low)))))
+WHEN size(long_keys) > 1 THEN sort_array(array_distinct(flatten(transform(
+  filter(sequence(0, size(long_keys) - 2), i -> long_keys[i].hash = long_keys[i + 1].hash),
+  i -> array(long_keys[i].place, long_keys[i + 1].place)))))
+ELSE cast(array() as array<bigint>) END
 """
 COVERED_WORDS = """
 aggregate(transform(starts, (p, i) -> least(3L, coalesce(get(starts, i + 1) - p, 3L))), 0L, (a, x) -> a + x)
@@ -61,12 +71,12 @@ def swap(text: Column, characters: str, by: str) -> Column:
     return text
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", packed_words: int = PACKED_WORDS) -> DataFrame:
     """The columns ``doc`` (the whole input row), ``body`` (the text, '' for null) and the base measures.
 
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed describe the whole text;
     words are runs without ASCII white space. A repeated line has a word and equals an earlier line; repeated
-    words lie in a 3-word window that the text holds twice or more.
+    words lie in a 3-word window that the text holds twice or more, however long the text is.
     """
     lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
@@ -81,9 +91,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                 (F.length("packed") - F.length(swap(F.col("packed"), SYMBOLS, ""))).cast("long").alias("n_symbols"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
         .withColumn("bits", F.length(F.bin("n_words")))
-        .withColumn("window_keys", F.expr(WINDOW_KEYS)).drop("words")
+        .withColumn("window_keys", F.expr(WINDOW_KEYS.format(packed_words=packed_words)))
+        .withColumn("long_keys", F.expr(LONG_WINDOW_KEYS.format(packed_words=packed_words))).drop("words")
         .withColumn("low", F.expr("shiftleft(1L, bits) - 1"))
-        .withColumn("starts", F.expr(REPEATED_STARTS)).drop("window_keys", "bits", "low")
+        .withColumn("starts", F.expr(REPEATED_STARTS)).drop("window_keys", "long_keys", "bits", "low")
         .withColumn("n_repeat_words", F.expr(COVERED_WORDS)).drop("starts")
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     )

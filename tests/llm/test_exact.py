@@ -53,6 +53,9 @@ def test_quality_measures(docs, rows):
             len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(hit))
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
         assert not (r.kept and r.base_failed)
+    counts = [{r.doc_id: r.n_repeat_words for r in quality.measure(docs, packed_words=n).select("doc.doc_id", "n_repeat_words").collect()}
+              for n in (0, 10**6)]
+    assert counts[0] == counts[1]
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
@@ -202,3 +205,12 @@ def test_whole_licence_texts(spark):
     got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"LICENSE": "MIT", "bsd/LICENSE": "BSD-3-Clause", "bsd/x.py": "BSD-3-Clause", "gpl/COPYING": "GPL-2.0-only",
                    "agpl/COPYING": "AGPL-3.0-only", "gpl/x.py": "GPL-2.0-or-later", "own/LICENSE": None, "own/x.py": None, "x.py": "MIT"}
+
+
+def test_comments_that_never_end(spark):
+    header = dict(licenses.HEADERS)["Apache-2.0"]
+    # Made-up files: a million characters of opened comments, and the same after and before a real header.
+    files = [("a/1", "copyright " + "src/* <!-- " * 100_000), ("b/2", f"/* {header} */\n" + "src/* " * 100_000),
+             ("c/3", "src/* " * 100_000 + f"\n// {header}\n")]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"a/1": None, "b/2": "Apache-2.0", "c/3": "Apache-2.0"}
