@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from arflow.operators import similar
 from arflow.operators.running import running
 from arflow.operators.similar import plain_words, similar_texts
 from arflow.plans import analytics, balances, cash, customers, history, receivables
@@ -248,6 +249,17 @@ def test_similar_names_lose_no_pair(spark):
         assert got == {k: v for k, v in want.items() if v >= least} and got
 
 
+def test_similar_names_with_frequent_trigrams(spark, monkeypatch):
+    """Trigrams dealt out in many parts lose no pair, and joined pairs are not compared in full inside the join."""
+    monkeypatch.setattr(similar, "TEXTS_PER_PART", 7)
+    rng = random.Random(5)
+    names = {f"{rng.choice(['nor', 'sud'])}{''.join(rng.choices('ab', k=rng.randint(1, 7)))} co" for _ in range(200)}
+    found = similar_texts(spark.createDataFrame([(n,) for n in names], "n string"), "n")
+    want = {(a, b) for a in names for b in names if a < b and 2 * len(grams(a) & grams(b)) >= len(grams(a) | grams(b))}
+    assert sorted((r.a, r.b) for r in found.collect()) == sorted(want) and want
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_duplicate_customers(spark):
     rows = [("2", "Renoss Ltée", None), ("1", " RENOSS LTEE.", None), ("3", "Renoss Ltee", "9"), ("4", "Renoss Ltd", None),
             ("5", "xy", None), ("6", "xy", None), ("7", None, None)]
