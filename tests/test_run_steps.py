@@ -10,7 +10,7 @@ import sys
 import pytest
 
 from arflow.functions.dates import in_window
-from arflow.plans import daily, exports, runs, staging
+from arflow.plans import daily, exports, receivables, runs, staging
 from arflow.schemas import ITEM_MASTER_SCHEMA
 from arflow.sources.store import TableStore
 from arflow.sources.tables import Sources
@@ -85,3 +85,15 @@ def test_delta_export_moves_only_its_own_mark(spark, small_dir):
     items = runs.loaded_items(spark, small_dir, store)
     runs.deliver_feed(store, "items", items, runs.FEED_SINCE)
     assert [(r.feed, r.high_water) for r in store.read("feed_watermark").collect()] == [("items", runs.LOAD_NOW)]
+
+
+def test_rebuild_reads_the_ledger_once(spark, small_dir):
+    """Open and recently closed items come from one aggregation and equal the two separate extracts."""
+    s, today, start = Sources(spark, small_dir), dt.date(2026, 9, 1), dt.date(2026, 6, 1)
+    tables = s.ledger_line, s.ledger_head, s.ledger_group
+    both = receivables.open_and_recently_closed(*tables, today, start)
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == len(tables)
+    opened, closed = receivables.open_items(*tables, today), receivables.closed_items(*tables, start, -1, today)
+    apart = opened.unionByName(closed)
+    assert not opened.isEmpty() and not closed.isEmpty()
+    assert both.exceptAll(apart).isEmpty() and apart.exceptAll(both).isEmpty()
