@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arflow.schemas import SOURCE_SCHEMAS
-from arflow.session import cut_lineage
 from arflow.sources.tables import conform
 
 STAGED_COLUMNS = [
@@ -14,7 +13,6 @@ STAGED_COLUMNS = [
     "valuedoc", "valuehome", "valuedual", "ref1", "ref2", "ref3", "ref4", "ref5", "ref6", "descr", "moddate",
     "docdate", "inpdate", "curdoc", "status",
 ]
-HEADER_KEY = ["_k_cmp", "_k_code", "_k_num"]
 
 
 def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFrame]:
@@ -22,6 +20,9 @@ def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFra
 
     Header matching trims cmpcode, doccode and docnum on both sides. Each other line goes to the
     quarantine with reason 'no_header', 'many_headers' or 'bad_docnum' (first failing).
+
+    Each result is a join of its own: the quarantine's needs only the keys of the lines, which costs less than writing all
+    lines once more for both. The headers, one row per key, are the hashed side, so that the wide lines aren't sorted.
     """
     header_stats = heads.groupBy(
         F.trim("cmpcode").alias("_k_cmp"), F.trim("doccode").alias("_k_code"), F.trim("docnum").alias("_k_num")
@@ -32,19 +33,17 @@ def ingest_ledger_lines(lines: DataFrame, heads: DataFrame) -> dict[str, DataFra
         F.any_value(F.trim("curdoc")).alias("curdoc"),
         F.any_value("status").alias("status"),
     )
-    keyed = conform(lines, SOURCE_SCHEMAS["ledger_line"]).withColumns({
-        "_k_cmp": F.col("cmpcode"), "_k_code": F.col("doccode"), "_k_num": F.col("docnum"),
-    })
-    joined = keyed.join(header_stats, HEADER_KEY, "left")
+    joined = conform(lines, SOURCE_SCHEMAS["ledger_line"]).join(
+        header_stats.hint("shuffle_hash"),
+        (F.col("cmpcode") == F.col("_k_cmp")) & (F.col("doccode") == F.col("_k_code")) & (F.col("docnum") == F.col("_k_num")), "left")
     number = F.when(F.col("docnum").rlike("^[0-9]+$"), F.col("docnum").try_cast("bigint"))
     reason = (
         F.when(F.col("_headers").isNull(), F.lit("no_header"))
         .when(F.col("_headers") > 1, F.lit("many_headers"))
         .when(number.isNull(), F.lit("bad_docnum"))
     )
-    tagged = cut_lineage(joined.withColumn("reason", reason).withColumn("docnum_n", number))  # read for both results
-    good = tagged.filter(F.col("reason").isNull()).withColumn("docnum", F.col("docnum_n")).select(*STAGED_COLUMNS)
-    bad = tagged.filter(F.col("reason").isNotNull()).select(
+    good = joined.filter(reason.isNull()).withColumn("docnum", number).select(*STAGED_COLUMNS)
+    bad = joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "cmpcode", "doccode", "docnum", "doclinenum", "reason"
     )
     return {"good": good, "quarantine": bad}

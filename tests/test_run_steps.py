@@ -97,3 +97,19 @@ def test_rebuild_reads_the_ledger_once(spark, small_dir):
     apart = opened.unionByName(closed)
     assert not opened.isEmpty() and not closed.isEmpty()
     assert both.exceptAll(apart).isEmpty() and apart.exceptAll(both).isEmpty()
+
+
+def test_staging_moves_lines_once_and_sorts_none(spark, small_dir):
+    """Neither result needs a table of all tagged lines, nor a sort of the lines by document."""
+    s = Sources(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        odd = s.ledger_head.limit(5)
+        staged = staging.ingest_ledger_lines(s.ledger_line, s.ledger_head.unionByName(odd))
+        plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in staged.items()}
+        twice = staged["quarantine"].where("reason = 'many_headers'").select("cmpcode", "doccode", "docnum").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans.values())
+    assert twice >= 5
