@@ -113,3 +113,13 @@ def test_staging_moves_lines_once_and_sorts_none(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans.values())
     assert twice >= 5
+
+
+def test_settled_items_leave_before_they_are_aggregated(spark, small_dir):
+    """Items with an open line keep all their elements, and no other item goes on."""
+    lines = Sources(spark, small_dir).ledger_line
+    every = receivables.element_totals(lines).collect()
+    item = lambda r: tuple(r[c] for c in receivables.ITEM_GRAIN)
+    is_open = {item(r) for r in every if r.open_lines}
+    live = receivables.element_totals(lines, live_only=True).collect()
+    assert sorted(map(str, live)) == sorted(str(r) for r in every if item(r) in is_open) and 0 < len(live) < len(every)
