@@ -10,6 +10,7 @@ import sys
 import pytest
 
 from arflow.functions.dates import in_window
+from arflow.operators.relational import likely_in_keys
 from arflow.plans import daily, exports, receivables, runs, staging
 from arflow.schemas import ITEM_MASTER_SCHEMA
 from arflow.sources.store import TableStore
@@ -123,3 +124,28 @@ def test_settled_items_leave_before_they_are_aggregated(spark, small_dir):
     is_open = {item(r) for r in every if r.open_lines}
     live = receivables.element_totals(lines, live_only=True).collect()
     assert sorted(map(str, live)) == sorted(str(r) for r in every if item(r) in is_open) and 0 < len(live) < len(every)
+
+
+def test_sieve_keeps_every_wanted_key(spark):
+    rows = spark.range(20_000).selectExpr("string(id) a", "if(id % 5 = 0, null, id) b", "id")
+    wanted = rows.where("id % 100 < 2")
+    left = likely_in_keys(rows, wanted.unionByName(wanted), ["a", "b"])
+    assert left.columns == rows.columns and wanted.exceptAll(left).isEmpty() and left.count() < 500
+    assert likely_in_keys(rows, wanted.limit(0), ["a", "b"]).isEmpty()
+
+
+@pytest.mark.parametrize("extract", ["changed_items", "settlements"])
+def test_a_change_window_sieves_the_ledger_before_it_moves(spark, small_dir, extract):
+    """Nothing is shuffled between the ledger scan and the sieve, the only broadcast join here."""
+    s = Sources(spark, small_dir)
+    tables = {"changed_items": (s.ledger_line, s.ledger_head, s.ledger_group),
+              "settlements": (s.ledger_payline, s.ledger_line, s.ledger_head)}[extract]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = getattr(receivables, extract)(*tables, dt.date(2026, 9, 24), -1, dt.date(2026, 10, 1))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = plan[plan.index("BroadcastHashJoin"):]
+    assert "Exchange" not in below[:below.index("FileScan")]
