@@ -149,3 +149,30 @@ def test_a_change_window_sieves_the_ledger_before_it_moves(spark, small_dir, ext
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     below = plan[plan.index("BroadcastHashJoin"):]
     assert "Exchange" not in below[:below.index("FileScan")]
+
+
+@pytest.mark.parametrize("extract", ["changed_items", "settlements"])
+def test_a_change_window_sieves_headers_as_well(spark, small_dir, extract):
+    """Lines and headers each pass the sieve, and no table is shuffled only to tell which items changed."""
+    s = Sources(spark, small_dir)
+    tables = {"changed_items": (s.ledger_line, s.ledger_head, s.ledger_group),
+              "settlements": (s.ledger_payline, s.ledger_line, s.ledger_head)}[extract]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = getattr(receivables, extract)(*tables, dt.date(2026, 9, 24), -1, dt.date(2026, 10, 1))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 2
+    assert "Sort [docnum" in plan and "Sort [cmpcode" not in plan
+
+
+def test_only_changed_items_of_a_document_are_kept(spark, small_dir):
+    """An item is whole or absent, whatever happened to other customers' items in its document."""
+    lines, window = Sources(spark, small_dir).ledger_line, in_window("moddate", dt.date(2026, 9, 1), -1, dt.date(2026, 10, 1))
+    every = receivables.element_totals(lines, window).collect()
+    item = lambda r: tuple(r[c] for c in receivables.ITEM_GRAIN)
+    changed = {item(r) for r in every if r.changed}
+    kept = receivables.element_totals(lines, window, live_only=True, changed_only=True).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in every if item(r) in changed) and 0 < len(kept) < len(every)
